@@ -1,0 +1,127 @@
+"""Reference SQL (DuckDB dialect) stating what the cleaning stages return.
+
+Tests run these statements in DuckDB over the same Parquet tables, registered as views
+under their table names, and compare with the Spark jobs. They state results, not plans:
+nothing here runs in a job.
+
+DuckDB's ``isnan`` misses NaN values with some bit patterns (it reports them as numbers),
+so NaN is recognised by its text form here.
+"""
+
+# Both trip layouts conformed to the ten typed columns, with the source table's name.
+# Doubles read into bigint truncate toward zero; NaN, infinity and out-of-range become null.
+CONFORMED_SQL = """
+conformed AS (
+  SELECT 'taxi_trips' AS source_table,
+         CAST(VendorID AS BIGINT) AS VendorID,
+         CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+         CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+         CAST(passenger_count AS BIGINT) AS passenger_count,
+         CAST(trip_distance AS DOUBLE) AS trip_distance,
+         CAST(PULocationID AS BIGINT) AS PULocationID,
+         CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         CAST(payment_type AS BIGINT) AS payment_type,
+         CAST(fare_amount AS DOUBLE) AS fare_amount,
+         CAST(total_amount AS DOUBLE) AS total_amount
+  FROM taxi_trips
+  UNION ALL
+  SELECT 'taxi_trips_legacy',
+         CAST(VendorID AS BIGINT),
+         CAST(tpep_pickup_datetime AS TIMESTAMP),
+         CAST(tpep_dropoff_datetime AS TIMESTAMP),
+         CASE WHEN lower(CAST(passenger_count AS VARCHAR)) LIKE '%nan%' OR isinf(passenger_count)
+                   OR abs(passenger_count) >= 9.2e18 THEN NULL
+              ELSE CAST(trunc(passenger_count) AS BIGINT) END,
+         trip_distance,
+         CAST(PULocationID AS BIGINT),
+         CAST(DOLocationID AS BIGINT),
+         CASE WHEN lower(CAST(payment_type AS VARCHAR)) LIKE '%nan%' OR isinf(payment_type)
+                   OR abs(payment_type) >= 9.2e18 THEN NULL
+              ELSE CAST(trunc(payment_type) AS BIGINT) END,
+         fare_amount,
+         total_amount
+  FROM taxi_trips_legacy
+)"""
+
+COMPLETE_SQL = """
+complete AS (
+  SELECT * EXCLUDE (source_table) FROM conformed
+  WHERE VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+    AND tpep_dropoff_datetime IS NOT NULL AND passenger_count IS NOT NULL
+    AND trip_distance IS NOT NULL AND NOT lower(CAST(trip_distance AS VARCHAR)) LIKE '%nan%'
+    AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND payment_type IS NOT NULL
+    AND fare_amount IS NOT NULL AND NOT lower(CAST(fare_amount AS VARCHAR)) LIKE '%nan%'
+    AND total_amount IS NOT NULL AND NOT lower(CAST(total_amount AS VARCHAR)) LIKE '%nan%'
+)"""
+
+DISTINCT_SQL = """
+distinct_trips AS (SELECT DISTINCT * FROM complete)"""
+
+VALID_SQL = """
+valid AS (
+  SELECT * FROM (
+    SELECT *, CAST(floor(epoch_us(tpep_dropoff_datetime) / 1000000) AS BIGINT)
+              - CAST(floor(epoch_us(tpep_pickup_datetime) / 1000000) AS BIGINT) AS duration_sec
+    FROM distinct_trips)
+  WHERE trip_distance > 0 AND trip_distance < 200 AND duration_sec > 0
+    AND duration_sec <= 21600 AND fare_amount >= 0 AND total_amount >= 0
+)"""
+
+ZONED_SQL = """
+zoned AS (
+  SELECT v.*, strftime(v.tpep_pickup_datetime, '%Y-%m-%d') AS pickup_date,
+         CAST(hour(v.tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+         CAST(dayofweek(v.tpep_pickup_datetime) + 1 AS BIGINT) AS pickup_dow,
+         pz.Borough AS pickup_borough, pz.Zone AS pickup_zone,
+         dz.Borough AS dropoff_borough, dz.Zone AS dropoff_zone
+  FROM valid v
+  JOIN taxi_zones pz ON pz.LocationID = v.PULocationID
+  JOIN taxi_zones dz ON dz.LocationID = v.DOLocationID
+)"""
+
+# Python's round(v, 4) rounds the exact binary value; printf('%.4f') does the same.
+CLEAN_SQL = """
+clean AS (
+  SELECT VendorID, passenger_count, trip_distance, PULocationID, DOLocationID, payment_type,
+         fare_amount, total_amount, pickup_date, pickup_hour, pickup_dow, duration_sec,
+         pickup_borough, pickup_zone, dropoff_borough, dropoff_zone,
+         CAST(printf('%.4f', v) AS DOUBLE) AS avg_speed_mph
+  FROM (SELECT *, trip_distance / (duration_sec / 3600e0) AS v FROM zoned)
+  WHERE v <= 100
+)"""
+
+CLEAN_WITH = "WITH " + ",".join(
+    [CONFORMED_SQL, COMPLETE_SQL, DISTINCT_SQL, VALID_SQL, ZONED_SQL, CLEAN_SQL]
+)
+
+CONFORMED_TRIP_UNION_SQL = "WITH " + CONFORMED_SQL + "\nSELECT * FROM conformed"
+
+DROP_NULL_NAN_SQL = "WITH " + ",".join([CONFORMED_SQL, COMPLETE_SQL]) + "\nSELECT * FROM complete"
+
+DEDUP_TRIPS_SQL = (
+    "WITH " + ",".join([CONFORMED_SQL, COMPLETE_SQL, DISTINCT_SQL])
+    + "\nSELECT * FROM distinct_trips"
+)
+
+VALID_TRIPS_SQL = (
+    "WITH " + ",".join([CONFORMED_SQL, COMPLETE_SQL, DISTINCT_SQL, VALID_SQL])
+    + "\nSELECT * FROM valid"
+)
+
+ZONE_ENRICH_SQL = (
+    "WITH " + ",".join([CONFORMED_SQL, COMPLETE_SQL, DISTINCT_SQL, VALID_SQL, ZONED_SQL])
+    + """
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       PULocationID, DOLocationID, payment_type, fare_amount, total_amount, duration_sec,
+       pickup_borough, pickup_zone, dropoff_borough, dropoff_zone
+FROM zoned"""
+)
+
+CLEAN_TRIPS_SQL = CLEAN_WITH + "\nSELECT * FROM clean"
+
+HOURLY_AVG_SPEED_SQL = CLEAN_WITH + """
+SELECT pickup_hour, trip_count, (s / trip_count) / 10000 AS avg_speed_mph
+FROM (SELECT pickup_hour, count(*) AS trip_count,
+             CAST(sum(CAST(round(avg_speed_mph * 10000) AS BIGINT)) AS BIGINT) AS s
+      FROM clean GROUP BY pickup_hour)
+ORDER BY pickup_hour"""
