@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripsift.plans import audit as _audit
 from tripsift.plans import clean as _clean
+from tripsift.plans import stages as _stages
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS
+from tripsift.session import use_utc
+from tripsift.tables import TRIP_TABLES, TripInputs, read_table
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +28,102 @@ def hourly_avg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job; the hourly speed summary it wrote, ordered by hour."""
     run = _clean.run_clean_job_in_folder(spark, data_dir)
     return spark.read.parquet(run.hourly_path).select(*HOURLY_COLUMNS).orderBy("pickup_hour")
+
+
+def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean.conformed_trips(spark, TripInputs.in_folder(data_dir))
+
+
+def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean.zones_of(spark, TripInputs.in_folder(data_dir))
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audit.trip_ledger(_conformed(spark, data_dir), _zones(spark, data_dir))
+
+
+def conformed_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of both trip layouts conformed to the ten-column schema, with its table."""
+    return _stages.conformed_union(_conformed(spark, data_dir))
+
+
+def drop_null_nan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed rows without a missing value in the ten columns."""
+    return _stages.complete_trips(_conformed(spark, data_dir))
+
+
+def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each distinct complete trip across both layouts."""
+    return _stages.distinct_trips(_conformed(spark, data_dir))
+
+
+def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips with their duration, physically possible ones only."""
+    return _stages.possible_trips(_conformed(spark, data_dir))
+
+
+def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup date, hour, weekday and duration of every conformed trip with both times."""
+    return _stages.trip_time_features(_conformed(spark, data_dir))
+
+
+def zone_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips with pickup and dropoff borough and zone names."""
+    return _stages.zone_enriched_trips(_conformed(spark, data_dir), _zones(spark, data_dir))
+
+
+def speed_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded speed and its fixed-point form per distance and duration pair."""
+    return _stages.speed_guarded_table(_stages.possible_trips(_conformed(spark, data_dir)))
+
+
+def speed_native(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unguarded built-in speed per pair and whether it differs from the guarded one."""
+    return _stages.speed_native_table(_stages.possible_trips(_conformed(spark, data_dir)))
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each cleaning stage."""
+    return _audit.cleaning_funnel(_ledger(spark, data_dir))
+
+
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected conformed row with the first rule it fails."""
+    return _audit.rejected_trips(_ledger(spark, data_dir))
+
+
+def rejection_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per vendor and reason, with the share of the vendor's rows."""
+    return _audit.rejection_by_vendor(_ledger(spark, data_dir))
+
+
+def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips delivered more than once, with copies per layout."""
+    return _audit.duplicate_trip_report(_ledger(spark, data_dir))
+
+
+def unknown_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips lost to zone ids missing from the lookup, per id and role."""
+    return _audit.unknown_zone_trips(_ledger(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per source table and conformed column."""
+    return _audit.null_profile(_conformed(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versus declared types per trip table and column, and values the casts change."""
+    use_utc(spark)
+    raw = {name: read_table(spark, data_dir, name) for name in TRIP_TABLES}
+    return _audit.schema_drift_report(raw)
+
+
+def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids, placeholder names, blank or untrimmed text and missing service zones."""
+    return _audit.zone_lookup_audit(_zones(spark, data_dir))
+
+
+def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table and pickup month, flagging months outside the covered period."""
+    return _audit.late_trip_report(_conformed(spark, data_dir))
