@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripsift.plans import audit as _audit
 from tripsift.plans import clean as _clean
+from tripsift.plans import reports as _reports
 from tripsift.plans import stages as _stages
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS
 from tripsift.session import use_utc
@@ -127,3 +128,132 @@ def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per table and pickup month, flagging months outside the covered period."""
     return _audit.late_trip_report(_conformed(spark, data_dir))
+
+
+def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean.clean_trips_from_folder(spark, data_dir)
+
+
+def vendor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, distance, duration and revenue per meter vendor."""
+    return _reports.vendor_daily_stats(_trips(spark, data_dir))
+
+
+def passenger_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean distance and mean charge by number of passengers."""
+    return _reports.passenger_count_distribution(_trips(spark, data_dir))
+
+
+def trip_speed_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips over five-mph speed bands."""
+    return _reports.trip_speed_bands(_trips(spark, data_dir))
+
+
+def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups, dropoffs and net flow per zone."""
+    return _reports.zone_net_flow(_trips(spark, data_dir))
+
+
+def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of fare per mile per pickup zone."""
+    return _reports.fare_per_mile_by_zone(_trips(spark, data_dir))
+
+
+def dropoff_borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between boroughs with each cell's share of its pickup borough."""
+    return _reports.dropoff_borough_matrix(_trips(spark, data_dir))
+
+
+def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips to and from airport zones with mean charge and duration."""
+    return _reports.airport_trip_summary(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def hourly_speed_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip count and exact mean speed per pickup date and hour."""
+    return _reports.hourly_speed_by_date(_trips(spark, data_dir))
+
+
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest zone pairs with volume and mean speed."""
+    return _reports.top_routes(_trips(spark, data_dir))
+
+
+def daily_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count, distance, money, mean duration and mean speed."""
+    return _reports.daily_trip_volume(_trips(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean duration and mean speed per weekday and hour."""
+    return _reports.weekday_hour_profile(_trips(spark, data_dir))
+
+
+def borough_hourly_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed and volume per pickup borough and hour."""
+    return _reports.borough_hourly_speed(_trips(spark, data_dir))
+
+
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination matrix with volume and mean distance, duration and speed."""
+    return _reports.zone_pair_flows(_trips(spark, data_dir))
+
+
+def pickup_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare and total revenue and trip counts per pickup zone."""
+    return _reports.pickup_zone_revenue(_trips(spark, data_dir))
+
+
+def top_pickup_zones_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest pickup zones of each borough."""
+    return _reports.top_pickup_zones_per_borough(_trips(spark, data_dir))
+
+
+def daily_zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest pickup zones of each date."""
+    return _reports.daily_zone_rank(_trips(spark, data_dir))
+
+
+def payment_mix_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's trips split across payment types."""
+    return _reports.payment_mix_by_vendor(_trips(spark, data_dir))
+
+
+def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in one-mile distance bins with mean speed."""
+    return _reports.distance_histogram(_trips(spark, data_dir))
+
+
+def speed_quantiles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, 90th percentile and extremes of speed per hour."""
+    return _reports.speed_quantiles_per_hour(_trips(spark, data_dir))
+
+
+def rolling_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per zone and hour slot with a trailing 24-hour total."""
+    return _reports.rolling_zone_volume(_trips(spark, data_dir))
+
+
+def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour slots whose volume departs from the usual for that weekday and hour."""
+    return _reports.hourly_volume_anomalies(_trips(spark, data_dir))
+
+
+def zone_hour_speed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's hourly mean speed relative to its overall mean speed."""
+    return _reports.zone_hour_speed_index(_trips(spark, data_dir))
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based p50, p90 and p99 of speed per hour."""
+    return _reports.approx_speed_quantiles(_trips(spark, data_dir))
+
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone pairs served per day."""
+    return _reports.approx_distinct_routes(_trips(spark, data_dir))
+
+
+def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones holding at least one percent of all trips."""
+    return _reports.approx_heavy_pickup_zones(_trips(spark, data_dir))
