@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsift.plans import audit as _audit
 from tripsift.plans import clean as _clean
 from tripsift.plans import reports as _reports
+from tripsift.plans import resources as _resources
+from tripsift.plans import runs as _runs
 from tripsift.plans import stages as _stages
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS
 from tripsift.session import use_utc
-from tripsift.tables import TRIP_TABLES, TripInputs, read_table
+from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,3 +259,46 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones holding at least one percent of all trips."""
     return _reports.approx_heavy_pickup_zones(_trips(spark, data_dir))
+
+
+def _resource_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RESOURCE_LOG).select("source", "line_no", "line")
+
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _resources.parse_resource_samples(_resource_log(spark, data_dir))
+
+
+def parse_resource_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw resource log lines parsed into node, CPU percent and memory in MiB."""
+    return _samples(spark, data_dir)
+
+
+def resource_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resource log lines that do not parse fully, with a reason."""
+    return _resources.resource_parse_errors(_resource_log(spark, data_dir))
+
+
+def peak_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak CPU and memory per node for each resource log file."""
+    return _resources.peak_resource_usage(_samples(spark, data_dir))
+
+
+def resource_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample counts, mean and 95th percentile CPU, mean and peak memory per node."""
+    return _resources.resource_usage_summary(_samples(spark, data_dir))
+
+
+def resource_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute CPU and memory profile of each node through each monitored run."""
+    return _resources.resource_minute_profile(_samples(spark, data_dir))
+
+
+def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per framework: runs, failures, rows written, throughput and user-code overhead."""
+    return _runs.run_log_report(read_table(spark, data_dir, RUN_LOG))
+
+
+def run_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two frameworks' median run times per number of input files."""
+    return _runs.run_speedup(read_table(spark, data_dir, RUN_LOG))
