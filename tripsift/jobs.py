@@ -10,12 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripsift.operators import batches as _batches
+from tripsift.operators import reconcile as _reconcile
 from tripsift.plans import audit as _audit
+from tripsift.plans import benchmark as _benchmark
 from tripsift.plans import clean as _clean
+from tripsift.plans import compare as _compare
+from tripsift.plans import hooks as _hooks
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
 from tripsift.plans import stages as _stages
+from tripsift.plans import udf_speed as _udf_speed
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS
 from tripsift.session import use_utc
 from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table
@@ -302,3 +308,38 @@ def run_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two frameworks' median run times per number of input files."""
     return _runs.run_speedup(read_table(spark, data_dir, RUN_LOG))
+
+
+def clean_trips_udf_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job with the speed computed by a per-row Python function."""
+    run = _clean.run_clean_job_in_folder(spark, data_dir, _udf_speed.udf_speed_step())
+    return spark.read.parquet(run.trips_path).select(*CLEAN_TRIP_COLUMNS)
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job with the built-in speed and with the Python speed, and compare the two
+    output folders (IDENTICAL when trips and hourly tables agree)."""
+    a = _clean.run_clean_job_in_folder(spark, data_dir)
+    b = _clean.run_clean_job_in_folder(spark, data_dir, _udf_speed.udf_speed_step())
+    return _compare.compare_runs(spark, a.output_root, b.output_root).to_frame(spark)
+
+
+def table_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and order-independent hash of the current-layout trip table."""
+    return _reconcile.fingerprint(read_table(spark, data_dir, "taxi_trips"))
+
+
+def speed_sum_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum speeds over the written trips with the built-in formula and with Python code."""
+    run = _clean.run_clean_job_in_folder(spark, data_dir)
+    trips = spark.read.parquet(run.trips_path)
+    return _benchmark.speed_sum_benchmark(trips, _udf_speed.python_speed).to_frame(spark)
+
+
+def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed trips of both layouts passed through a pandas batch hook that drops
+    incomplete rows and adds the distance in kilometres."""
+    conformed = _conformed(spark, data_dir).drop("source_table")
+    return _batches.map_batches(
+        conformed, _hooks.complete_trips_in_km, "pandas", _hooks.METRIC_TRIP_SCHEMA
+    )

@@ -41,3 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tripsift-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*functions: object) -> None:
+    """Make Python functions defined in this package loadable by Python workers.
+
+    Workers may not have the package installed; the modules defining these functions are
+    registered so that their functions are pickled by value and shipped with each task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", ""), None)
+        if module is not None and module.__name__.startswith("tripsift"):
+            cloudpickle.register_pickle_by_value(module)
