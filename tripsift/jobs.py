@@ -17,6 +17,7 @@ from tripsift.plans import benchmark as _benchmark
 from tripsift.plans import clean as _clean
 from tripsift.plans import compare as _compare
 from tripsift.plans import hooks as _hooks
+from tripsift.plans import incremental as _incremental
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
@@ -343,3 +344,23 @@ def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batches.map_batches(
         conformed, _hooks.complete_trips_in_km, "pandas", _hooks.METRIC_TRIP_SCHEMA
     )
+
+
+def reload_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the current layout into a table stored by pickup date, then merge the legacy
+    layout as a re-delivery that replaces the dates it covers."""
+    from tripsift.session import new_work_dir
+    from tripsift.sources.sinks import overwrite_parquet
+
+    inputs = TripInputs.in_folder(data_dir)
+    zones = _clean.zones_of(spark, inputs)
+    root = new_work_dir(spark, "reload")
+    table = f"{root}/trips"
+    existing = _clean.clean_trips_frame(
+        _clean.conformed_trips(spark, inputs.only("taxi_trips")), zones
+    )
+    overwrite_parquet(existing, table, ["pickup_date"])
+    delivery = _clean.clean_trips_frame(
+        _clean.conformed_trips(spark, inputs.only("taxi_trips_legacy")), zones
+    )
+    return _incremental.reload_trip_dates(spark, table, delivery, f"{root}/avg_speed_per_hour")

@@ -8,10 +8,11 @@ DuckDB's ``isnan`` misses NaN values with some bit patterns (it reports them as
 so NaN is recognised by its text form here.
 """
 
+import re
+
 # Both trip layouts conformed to the ten typed columns, with the source table's name.
 # Doubles read into bigint truncate toward zero; NaN, infinity and out-of-range become null.
-CONFORMED_SQL = """
-conformed AS (
+_CURRENT_PART = """
   SELECT 'taxi_trips' AS source_table,
          CAST(VendorID AS BIGINT) AS VendorID,
          CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
@@ -23,25 +24,35 @@ conformed AS (
          CAST(payment_type AS BIGINT) AS payment_type,
          CAST(fare_amount AS DOUBLE) AS fare_amount,
          CAST(total_amount AS DOUBLE) AS total_amount
-  FROM taxi_trips
-  UNION ALL
-  SELECT 'taxi_trips_legacy',
-         CAST(VendorID AS BIGINT),
-         CAST(tpep_pickup_datetime AS TIMESTAMP),
-         CAST(tpep_dropoff_datetime AS TIMESTAMP),
+  FROM taxi_trips"""
+
+_LEGACY_PART = """
+  SELECT 'taxi_trips_legacy' AS source_table,
+         CAST(VendorID AS BIGINT) AS VendorID,
+         CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+         CAST(tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
          CASE WHEN lower(CAST(passenger_count AS VARCHAR)) LIKE '%nan%' OR isinf(passenger_count)
                    OR abs(passenger_count) >= 9.2e18 THEN NULL
-              ELSE CAST(trunc(passenger_count) AS BIGINT) END,
+              ELSE CAST(trunc(passenger_count) AS BIGINT) END AS passenger_count,
          trip_distance,
-         CAST(PULocationID AS BIGINT),
-         CAST(DOLocationID AS BIGINT),
+         CAST(PULocationID AS BIGINT) AS PULocationID,
+         CAST(DOLocationID AS BIGINT) AS DOLocationID,
          CASE WHEN lower(CAST(payment_type AS VARCHAR)) LIKE '%nan%' OR isinf(payment_type)
                    OR abs(payment_type) >= 9.2e18 THEN NULL
-              ELSE CAST(trunc(payment_type) AS BIGINT) END,
+              ELSE CAST(trunc(payment_type) AS BIGINT) END AS payment_type,
          fare_amount,
          total_amount
-  FROM taxi_trips_legacy
-)"""
+  FROM taxi_trips_legacy"""
+
+_PARTS = {"taxi_trips": _CURRENT_PART, "taxi_trips_legacy": _LEGACY_PART}
+
+
+def conformed_sql(tables: tuple[str, ...] = ("taxi_trips", "taxi_trips_legacy")) -> str:
+    """The ``conformed`` CTE over the named trip tables."""
+    return "\nconformed AS (" + "\n  UNION ALL".join(_PARTS[t] for t in tables) + "\n)"
+
+
+CONFORMED_SQL = conformed_sql()
 
 COMPLETE_SQL = """
 complete AS (
@@ -90,9 +101,16 @@ clean AS (
   WHERE v <= 100
 )"""
 
-CLEAN_WITH = "WITH " + ",".join(
-    [CONFORMED_SQL, COMPLETE_SQL, DISTINCT_SQL, VALID_SQL, ZONED_SQL, CLEAN_SQL]
-)
+
+
+def clean_with(tables: tuple[str, ...] = ("taxi_trips", "taxi_trips_legacy")) -> str:
+    """A WITH clause ending in the ``clean`` CTE: the cleaned trips of the named tables."""
+    return "WITH " + ",".join(
+        [conformed_sql(tables), COMPLETE_SQL, DISTINCT_SQL, VALID_SQL, ZONED_SQL, CLEAN_SQL]
+    )
+
+
+CLEAN_WITH = clean_with()
 
 CONFORMED_TRIP_UNION_SQL = "WITH " + CONFORMED_SQL + "\nSELECT * FROM conformed"
 
@@ -295,3 +313,25 @@ SELECT source_table, strftime(m, '%Y-%m') AS pickup_month, count(*) AS rows,
 FROM (SELECT source_table, date_trunc('month', tpep_pickup_datetime) AS m FROM conformed
       WHERE tpep_pickup_datetime IS NOT NULL)
 GROUP BY source_table, m"""
+
+_CTE_NAMES = ("conformed", "complete", "distinct_trips", "valid", "zoned", "clean")
+
+
+def _renamed(sql: str, prefix: str) -> str:
+    for name in _CTE_NAMES:
+        sql = re.sub(rf"\b{name}\b", prefix + name, sql)
+    return sql
+
+
+# Cleaned trips of the current layout, with every pickup date the legacy delivery covers
+# replaced by the legacy delivery's own cleaned trips.
+RELOAD_TRIP_DATES_SQL = (
+    _renamed(clean_with(("taxi_trips",)), "existing_")
+    + ","
+    + clean_with(("taxi_trips_legacy",))[len("WITH "):]
+    + """
+SELECT * FROM clean
+UNION ALL
+SELECT * FROM existing_clean
+WHERE pickup_date NOT IN (SELECT DISTINCT pickup_date FROM clean)"""
+)
