@@ -364,3 +364,54 @@ def reload_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         _clean.conformed_trips(spark, inputs.only("taxi_trips_legacy")), zones
     )
     return _incremental.reload_trip_dates(spark, table, delivery, f"{root}/avg_speed_per_hour")
+
+
+def _stream_inputs(spark: SparkSession, data_dir: str):
+    from tripsift.session import new_work_dir
+    from tripsift.streaming import trips as streams
+
+    inputs = TripInputs.in_folder(data_dir)
+    zones = _clean.zones_of(spark, inputs)
+    return streams, streams.trip_stream(spark, inputs.trips), zones, new_work_dir(spark, "stream")
+
+
+def clean_trips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both trip layouts cleaned as a stream into a Parquet sink; the drained sink."""
+    streams, trips, zones, work = _stream_inputs(spark, data_dir)
+    streams.run_clean_stream(streams.clean_stream(trips, zones), f"{work}/trips", f"{work}/_checkpoint")
+    return spark.read.parquet(f"{work}/trips").select(*CLEAN_TRIP_COLUMNS)
+
+
+def hourly_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly speed table kept current while trips stream in; its drained state."""
+    streams, trips, zones, work = _stream_inputs(spark, data_dir)
+    streams.run_hourly_stream(
+        streams.clean_stream(trips, zones), f"{work}/hourly", f"{work}/_checkpoint"
+    )
+    return spark.read.parquet(f"{work}/hourly").select(*HOURLY_COLUMNS).orderBy("pickup_hour")
+
+
+def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour slot counted continuously; the drained counts."""
+    streams, trips, zones, work = _stream_inputs(spark, data_dir)
+    streams.run_zone_hourly_stream(
+        streams.clean_stream(trips, zones), f"{work}/changelog", f"{work}/_checkpoint"
+    )
+    return streams.latest_counts(spark.read.parquet(f"{work}/changelog"))
+
+
+def late_row_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickup-zone counts over the trip stream with a two-hour lateness bound;
+    the windows closed once the available input is consumed."""
+    streams, trips, zones, work = _stream_inputs(spark, data_dir)
+    counts = streams.late_dropping_counts(trips, zones)
+    query = (
+        counts.writeStream.format("parquet")
+        .option("path", f"{work}/counts")
+        .option("checkpointLocation", f"{work}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/counts")

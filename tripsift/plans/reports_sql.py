@@ -154,3 +154,7 @@ FROM (
          (CAST(sum(sum({_E4})) OVER (PARTITION BY PULocationID) AS DOUBLE)
           / sum(count(*)) OVER (PARTITION BY PULocationID)) / 10000 AS zone_avg_speed_mph
   FROM clean GROUP BY PULocationID, pickup_hour)"""
+
+STREAM_ZONE_HOURLY_COUNTS_SQL = CLEAN_WITH + """
+SELECT PULocationID, pickup_date, pickup_hour, count(*) AS trip_count
+FROM clean GROUP BY ALL"""
