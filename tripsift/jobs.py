@@ -18,6 +18,7 @@ from tripsift.plans import clean as _clean
 from tripsift.plans import compare as _compare
 from tripsift.plans import hooks as _hooks
 from tripsift.plans import incremental as _incremental
+from tripsift.plans import models as _models
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
@@ -415,3 +416,22 @@ def late_row_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{work}/counts")
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones in the trip flow graph."""
+    return _models.zone_flow_rank(_trips(spark, data_dir))
+
+
+def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones grouped by the shape of their 24-hour demand profile."""
+    return _models.zone_clusters(_trips(spark, data_dir))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit trip durations on January-February, predict March; the saved model lies in a
+    fresh folder under the checkpoint folder."""
+    from tripsift.session import new_work_dir
+
+    report = _models.trip_duration_model(_trips(spark, data_dir), new_work_dir(spark, "model"))
+    return report.predictions
