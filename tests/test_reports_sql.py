@@ -1,4 +1,4 @@
-"""Jobs at sf0.01 against the reference SQL stated beside them (DuckDB)."""
+"""Jobs at sf0.01 against the expected-result SQL stated beside them (DuckDB)."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning stages return.
+"""Expected-result SQL (DuckDB dialect) stating what the cleaning stages return.
 
 Tests run these statements in DuckDB over the same Parquet tables, registered as views
 under their table names, and compare with the Spark jobs. They state results, not plans:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over cleaned trips.
+"""Expected-result SQL (DuckDB dialect) for the reports over cleaned trips.
 
 Each statement extends the cleaned-trips statement of ``cleaning_sql``; tests compare the
 reports with these results over the same tables.

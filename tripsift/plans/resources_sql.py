@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the resource-log and run-log reports."""
+"""Expected-result SQL (DuckDB dialect) for the resource-log and run-log reports."""
 
 # Lines parsed as node, CPU percent and memory in MiB; units step by 1024.
 _SAMPLES = r"""
