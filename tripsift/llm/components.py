@@ -1,11 +1,29 @@
-"""Connected components of a link table."""
+"""Connected components, within a task and across a link table."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def joined_numbers(n: int, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest linked number for each of ``n`` numbers, through any chain of links."""
+    label = np.arange(n)
+    for a, b in pairs:
+        while True:
+            low = np.minimum(label[a], label[b])
+            if (label[a] == low).all() and (label[b] == low).all():
+                break
+            np.minimum.at(label, label[a], low)
+            np.minimum.at(label, label[b], low)
+            while (label[label] != label).any():
+                label = label[label]
+    return label
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (``a``, ``b``) of longs: every ``node`` with ``component``, the smallest node
     that it reaches.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripsift.llm.components import connected_components, joined_numbers
 from tripsift.llm.membership import bit_table, maybe_in
 from tripsift.llm.text import mixed, runs, signed, slices, text_batch
 
@@ -24,6 +25,8 @@ SIMILARITY = 0.8
 LEAST_WORDS = 5
 _RARITY = 1 << 16
 _BLOCKS = 16
+# A word of a line's prefix: the line, its size and signature, and the word's place in it.
+PREFIX = np.dtype([("token", "<u8"), ("line", "<u8"), ("bits", "<u8"), ("size", "<i4"), ("place", "<i4")])
 
 
 @dataclass
@@ -46,7 +49,12 @@ def _lines(texts: pa.Array, rarity: np.ndarray, least: int) -> Lines:
     # Numbers lines over the whole batch, so that each line has its own.
     line = np.searchsorted(feeds, b.starts) + word_doc
     h = b.hashes()
-    order = np.lexsort((h, rarity[h & np.uint64(_RARITY - 1)], line))
+    # One total order of words for all lines: by rarity level, then by hash.
+    rank = rarity[h & np.uint64(_RARITY - 1)].astype(np.uint64) << np.uint64(32) | (h & np.uint64(0xFFFFFFFF))
+    if len(line) and line[-1] < 1 << 24:
+        order = np.argsort(line.astype(np.uint64) << np.uint64(40) | rank)
+    else:
+        order = np.lexsort((rank, line))
     line, h, word_doc = line[order], h[order], word_doc[order]
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
@@ -61,8 +69,8 @@ def _lines(texts: pa.Array, rarity: np.ndarray, least: int) -> Lines:
 
 
 def _count_words(docs: DataFrame, text: str) -> np.ndarray:
-    """How often words occur, in ``_RARITY`` hashed counters. Any fixed order of words keeps the
-    join exact; this one makes prefixes rare."""
+    """How often words occur, in ``_RARITY`` hashed counters, as levels from 0 to 255. Any fixed
+    order of words keeps the join exact; this one makes prefixes rare."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_RARITY, np.int64)
@@ -88,7 +96,7 @@ def _count_words(docs: DataFrame, text: str) -> np.ndarray:
     counts = np.zeros((_BLOCKS, _RARITY // _BLOCKS), np.int64)
     for row in docs.select(text).mapInArrow(count, schema).repartition(_BLOCKS, "block").mapInArrow(add, schema).collect():
         counts[row["block"]] += np.frombuffer(bytes(row["counts"]), np.int64)
-    return counts.ravel()
+    return np.minimum(np.log2(counts.ravel() + 1) * 5, 255).astype(np.uint8)
 
 
 def _near(size_a: np.ndarray, size_b: np.ndarray, place_a: np.ndarray, place_b: np.ndarray, bits: np.ndarray, t: float) -> np.ndarray:
@@ -99,22 +107,17 @@ def _near(size_a: np.ndarray, size_b: np.ndarray, place_a: np.ndarray, place_b:
     return (possible >= needed) & (bits <= size_a + size_b - 2 * needed)
 
 
-def _suspects(token: np.ndarray, line: np.ndarray, size: np.ndarray, place: np.ndarray, bits: np.ndarray, t: float) -> np.ndarray:
-    """Rows (sorted by token, size) with a possible partner under the same token."""
-    found = np.zeros(len(token), bool)
-    left = np.arange(len(token))
-    step = 1
+def _suspect_pairs(r: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows (sorted by token and size) that pass every filter, distance by distance."""
+    left, step = np.arange(len(r)), 1
     while len(left):
-        left = left[left + step < len(token)]
-        other = left + step
-        open_ = (token[left] == token[other]) & (size[left] >= t * size[other] - 1e-9)
-        left, other = left[open_], other[open_]
-        near = _near(size[left], size[other], place[left], place[other], np.bitwise_count(bits[left] ^ bits[other]), t)
-        near &= line[left] != line[other]
-        found[left[near]] = True
-        found[other[near]] = True
+        left = left[left + step < len(r)]
+        a, b = r[left], r[left + step]
+        open_ = (a["token"] == b["token"]) & (a["size"] >= t * b["size"] - 1e-9)
+        left, a, b = left[open_], a[open_], b[open_]
+        near = _near(a["size"], b["size"], a["place"], b["place"], np.bitwise_count(a["bits"] ^ b["bits"]), t)
+        yield left[near], left[near] + step
         step += 1
-    return found
 
 
 def repeated_lines(
@@ -128,110 +131,105 @@ def repeated_lines(
     left alone; those that share one count as one document.
     """
     t = similarity
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(key, text).where(F.col(key).isNotNull())
     rarity = _count_words(docs, text)
-    schema = T.StructType(
-        [docs.schema[key]]
-        + [T.StructField(c, k) for c, k in (("number", T.IntegerType()), ("line", T.LongType()), ("size", T.IntegerType()), ("bits", T.LongType()), ("prefix", T.ArrayType(T.LongType())))]
-    )
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
         for batch in batches:
             for part in slices(batch, text):
-                x = _lines(part.column(text), rarity, least_words)
-                if not len(x.doc):
-                    continue
-                words = x.words[runs(x.first, x.size)]
-                first = np.cumsum(x.size) - x.size
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), first)
-                # Equal lines of one part send their prefix once.
-                once = np.zeros(len(x.doc), bool)
-                once[np.unique(x.identity, return_index=True)[1]] = True
-                length = np.where(once, x.size - np.ceil(t * x.size - 1e-9).astype(np.int64) + 1, 0)
-                prefix = words[runs(first, length)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(key).take(pa.array(x.doc)),
-                        pa.array(x.number, pa.int32()),
-                        pa.array(signed(x.identity)),
-                        pa.array(x.size, pa.int32()),
-                        pa.array(signed(bits)),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(signed(prefix))),
-                    ],
-                    schema.names,
-                )
-
-    lines = docs.mapInArrow(describe, schema).checkpoint()
+                yield part, _lines(part.column(text), rarity, least_words)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, x in each(batches):
+            found = [part.column(key).take(pa.array(x.doc)), pa.array(x.number, pa.int32()), pa.array(signed(x.identity))]
+            yield pa.RecordBatch.from_arrays(found, [key, "number", "line"])
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, x in each(batches):
+            # Equal lines of one part send their prefix once.
+            once = np.unique(x.identity, return_index=True)[1]
+            size, first = x.size[once], x.first[once]
+            length = size - np.ceil(t * size - 1e-9).astype(np.int64) + 1
+            r = np.zeros(int(length.sum()), PREFIX)
+            r["token"] = x.words[runs(first, length)]
+            r["line"], r["size"] = np.repeat(x.identity[once], length), np.repeat(size, length)
+            r["place"] = runs(np.zeros_like(length), length)
+            parity = np.uint64(1) << (x.words[runs(first, size)] & np.uint64(63))
+            if len(size):
+                r["bits"] = np.repeat(np.bitwise_xor.reduceat(parity, np.cumsum(size) - size), length)
+            part = (r["token"] >> np.uint64(8)) % np.uint64(parts)
+            r = r[np.argsort(part, kind="stable")]
+            cuts = np.concatenate([[0], np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))]).tolist()
+            some = [k for k in range(parts) if cuts[k + 1] > cuts[k]]
+            rows = [r[cuts[k] : cuts[k + 1]].tobytes() for k in some]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(rows, pa.binary())], ["part", "prefixes"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_part: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, rows in zip(*(c.to_pylist() for c in batch.columns)):
+                by_part.setdefault(part, []).append(rows)
+        while by_part:
+            r = np.frombuffer(b"".join(by_part.popitem()[1]), PREFIX)
+            r = r[np.lexsort((r["line"], r["size"], r["token"]))]
+            new = np.ones(len(r), bool)
+            new[1:] = (r["token"][1:] != r["token"][:-1]) | (r["line"][1:] != r["line"][:-1])
+            r = r[new]
+            lines, number = np.unique(r["line"], return_inverse=True)
+            label = joined_numbers(len(lines), ((number[a], number[b]) for a, b in _suspect_pairs(r, t)))
+            far = np.flatnonzero(label != np.arange(len(lines)))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(lines[far])), pa.array(signed(lines[label[far]]))], ["a", "b"])
+
+    lines = docs.mapInArrow(describe, T.StructType([docs.schema[key], *T._parse_datatype_string("number int, line long").fields])).checkpoint()
     place = F.struct(key, "number")
     firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        token, line, size, at, bits = (c.to_numpy() for c in pa.Table.from_batches(rows).columns)
-        order = np.lexsort((line, size, token))
-        token, line, size, at, bits = token[order], line[order], size[order].astype(np.int64), at[order].astype(np.int64), bits[order].view(np.uint64)
-        new = np.ones(len(token), bool)
-        new[1:] = (token[1:] != token[:-1]) | (line[1:] != line[:-1])
-        token, line, size, at, bits = token[new], line[new], size[new], at[new], bits[new]
-        found = _suspects(token, line, size, at, bits, t)
-        yield pa.RecordBatch.from_arrays([pa.array(token[found]), pa.array(line[found])], ["token", "line"])
-
-    tokens = lines.select(F.posexplode("prefix").alias("place", "token"), "line", "size", "bits").select("token", "line", "size", "place", "bits")
-    pairs = _by_token(tokens).mapInArrow(suspects, "token long, line long").checkpoint()
-    asked = bit_table(pairs.select("line"), "line")
+    dealt = docs.select(text).mapInArrow(prefixes, "part int, prefixes binary").repartition(parts, "part")
+    # Lines that may match, directly or over others, are compared in one place.
+    found = connected_components(dealt.mapInArrow(link, "a long, b long"))
+    groups = found.union(found.select("component", "component").distinct()).toDF("line", "suspects")
+    asked = bit_table(groups, "line")
 
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                x = _lines(part.column(text), rarity, least_words)
-                once = np.unique(x.identity, return_index=True)[1]
-                once = once[maybe_in(asked, x.identity[once])]
-                size = x.size[once]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(signed(x.identity[once])),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(signed(x.words[runs(x.first[once], size)]))),
-                    ],
-                    ["line", "words"],
-                )
-
-    sets = docs.mapInArrow(word_sets, "line long, words array<long>").dropDuplicates(["line"])
-    known = pairs.select("line").distinct().join(sets, "line").join(firsts, "line").select("line", "words", "first")
+        for _, x in each(batches):
+            once = np.unique(x.identity, return_index=True)[1]
+            once = once[maybe_in(asked, x.identity[once])]
+            size = x.size[once]
+            words = np.split(x.words[runs(x.first[once], size)], np.cumsum(size)[:-1]) if len(once) else []
+            found = [pa.array(signed(x.identity[once])), pa.array([w.tobytes() for w in words], pa.binary())]
+            yield pa.RecordBatch.from_arrays(found, ["line", "words"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns))]
-        rows.sort(key=lambda r: r[:3])
-        gone: set[int] = set()
-        earlier: list[set[int]] = []
-        token = None
-        for row_token, _, _, line, words in rows:
-            if row_token != token:
-                token, earlier = row_token, []
-            own = set(words)
-            if line not in gone and any(
-                t * len(own) <= len(e) + 1e-9 and t * len(e) <= len(own) + 1e-9 and _jaccard(own, e) >= t - 1e-12 for e in earlier
-            ):
-                gone.add(line)
-            earlier.append(own)
-        yield pa.RecordBatch.from_pydict({"line": pa.array(gone, pa.int64())})
-
-    ranked = known.select("line", F.col("first")[key].alias("doc"), F.col("first")["number"].alias("number"), "words")
-    compared = pairs.join(ranked, "line").select("token", "doc", "number", "line", "words")
-    similar = _by_token(compared).mapInArrow(verify, "line long").distinct().withColumn("similar", F.lit(True))
+        # Rows come sorted by group and place, equal lines side by side.
+        group, last, earlier = None, None, []
+        for batch in batches:
+            gone = []
+            for own_group, line, words in zip(*(c.to_pylist() for c in batch.columns)):
+                if own_group != group:
+                    group, earlier = own_group, []
+                if line == last:
+                    continue
+                last, own = line, frozenset(np.frombuffer(words, np.uint64).tolist())
+                if any(_jaccard(own, e, t) for e in earlier):
+                    gone.append(line)
+                earlier.append(own)
+            yield pa.RecordBatch.from_pydict({"line": pa.array(gone, pa.int64())})
+
+    sets = docs.select(text).mapInArrow(word_sets, "line long, words binary")
+    compared = groups.join(firsts, "line").join(sets, "line").select("suspects", "line", "words", "first")
+    ordered = compared.repartition("suspects").sortWithinPartitions("suspects", "first", "line").select("suspects", "line", "words")
+    similar = ordered.mapInArrow(verify, "line long").withColumn("similar", F.lit(True))
     decided = firsts.join(similar, "line", "left").where("copies > 1 OR similar")
-    removed = lines.select(key, "number", "line").join(decided, "line").where(F.col("similar").isNotNull() | (place > F.col("first")))
+    removed = lines.join(decided, "line").where(F.col("similar").isNotNull() | (place > F.col("first")))
     return removed.groupBy(key).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
 
-def _jaccard(a: set[int], b: set[int]) -> float:
+def _jaccard(a: frozenset[int], b: frozenset[int], t: float) -> bool:
+    """Whether two sets are similar enough; their sizes may settle it."""
+    if min(len(a), len(b)) < t * max(len(a), len(b)) - 1e-9:
+        return False
     both = len(a & b)
-    return both / (len(a) + len(b) - both)
-
-
-def _by_token(df: DataFrame) -> DataFrame:
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "token")
+    return both >= t * (len(a) + len(b) - both) - 1e-9
 
 
 def without_lines(docs: DataFrame, removed: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripsift.llm.text import hash_runs, slices, text_batch
+from tripsift.llm.text import hash_runs, mixed, slices, text_batch
 
 WINDOW = 8
 # Insults that mark a text as abusive.
@@ -95,8 +95,9 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     at, h = b.windows(b.hashes(), WINDOW)
     doc = b.word_doc()
     window_doc = doc[at]
-    order = np.lexsort((h, window_doc))
-    same = (h[order][1:] == h[order][:-1]) & (window_doc[order][1:] == window_doc[order][:-1])
+    h = mixed(h ^ window_doc.astype(np.uint64))
+    order = np.argsort(h)
+    same = h[order][1:] == h[order][:-1]
     repeated = np.zeros(len(at), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True

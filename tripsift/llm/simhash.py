@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripsift.llm.components import connected_components
+from tripsift.llm.components import connected_components, joined_numbers
 from tripsift.llm.text import TextBatch, signed, slices, text_batch
 
 FAN_OUT = 8
@@ -141,21 +141,6 @@ class GrayIndex:
                 )
 
 
-def _joined(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The smallest linked number for each of ``n`` numbers, through any chain of links."""
-    label = np.arange(n)
-    for a, b in pairs:
-        while True:
-            low = np.minimum(label[a], label[b])
-            if (label[a] == low).all() and (label[b] == low).all():
-                break
-            np.minimum.at(label, label[a], low)
-            np.minimum.at(label, label[b], low)
-            while (label[label] != label).any():
-                label = label[label]
-    return label
-
-
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (``a``, ``b``) between distinct fingerprints (column ``simhash``) such that two
     fingerprints are joined by links if and only if a chain of steps of at most ``max_bits``
@@ -187,7 +172,7 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         for _, group in rows.groupby("block"):
             own = np.unique(group["simhash"].to_numpy(np.int64).view(np.uint64))
             index = GrayIndex(own)
-            label = _joined(len(own), index.search(index.prints, max_bits))
+            label = joined_numbers(len(own), index.search(index.prints, max_bits))
             far = np.flatnonzero(label != np.arange(len(own)))
             if len(far):
                 yield pd.DataFrame({"a": signed(index.prints[far]), "b": signed(index.prints[label[far]])})

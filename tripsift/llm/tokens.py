@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import unicodedata
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,8 @@ from tripsift.llm.text import TextBatch, runs
 
 _CACHED_WORDS = 1 << 20
 _JOINED = 4096
+# Words of these characters are split by the pattern alone: normalisation changes only their case.
+_SIMPLE = regex.compile("[!-~À-ÖØ-öø-ÿ]+").fullmatch
 
 
 class WordTokenizer:
@@ -28,7 +29,7 @@ class WordTokenizer:
         spec = json.loads(config)
         self.tokenizer = Tokenizer.from_str(config)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or "(?!)").search
         end = spec["model"]["end_of_word_suffix"]
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
@@ -41,56 +42,52 @@ class WordTokenizer:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
 
-    def _plain(self, word: str) -> bool:
-        """Whether splitting the word by the pattern gives the tokenizer's own pieces."""
-        if word.isascii():
-            return word.isprintable() and not any(s in word for s in self.special)
-        return (
-            word.isprintable()
-            and unicodedata.is_normalized("NFC", word)
-            and all(len(c.lower()) == 1 for c in word)
-            and not any(s in word for s in self.special)
-        )
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _encode_each(self, words: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
-
-    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has. Pieces are encoded in one text; should the
+        ends not add up, each is encoded by itself."""
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(pieces), _JOINED):
             part = pieces[at : at + _JOINED]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.ends_piece[ids]) + 1
-            if len(ends) == len(part) and ends[-1] == len(ids):
-                out += np.split(ids, ends[:-1])
+            found = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.ends_piece[found])
+            if len(ends) == len(part) and ends[-1] == len(found) - 1:
+                ids.append(found)
+                lengths.append(np.diff(ends, prepend=-1))
             else:
-                out += self._encode_each(part)
-        return out
+                each = self._encode_each(part)
+                ids += [np.array(e, np.uint32) for e in each]
+                lengths.append(np.array([len(e) for e in each]))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _learn(self, words: list[str], hashes: list[int]) -> None:
         pieces: dict[str, int] = {}
-        cut: list[list[int] | None] = []
-        whole = []
+        whole: list[str] = []
+        used: list[int] = []
+        counts: list[int] = []
         for w in words:
-            if self._plain(w):
-                cut.append([pieces.setdefault(p, len(pieces)) for p in self.pattern.findall(w)])
+            if _SIMPLE(w) and not self.special(w):
+                own = self.pattern.findall(w)
+                used += [pieces.setdefault(p, len(pieces)) for p in own]
+                counts.append(len(own))
             else:
-                cut.append(None)
                 whole.append(w)
-        of_piece = self._encode_pieces(list(pieces))
-        of_whole = iter(self._encode_each(whole) if whole else [])
-        found: list[np.ndarray] = []
-        lengths = np.zeros(len(words), np.int64)
-        for i, own in enumerate(cut):
-            ids = [next(of_whole)] if own is None else [of_piece[p] for p in own]
-            found += ids
-            lengths[i] = sum(map(len, ids))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
+                used.append(-len(whole))
+                counts.append(1)
+        ids, lengths = self._encode_pieces(list(pieces))
+        if whole:
+            each = self._encode_each(whole)[::-1]
+            ids = np.concatenate([ids, *(np.array(e, np.uint32) for e in each)])
+            lengths = np.concatenate([lengths, [len(e) for e in each]])
+        at = np.array(used, np.int64)
+        starts = np.cumsum(lengths) - lengths
+        borders = np.concatenate([[0], np.cumsum(lengths[at])])[np.concatenate([[0], np.cumsum(counts)])]
         self.row.update(zip(hashes, range(len(self.starts), len(self.starts) + len(words))))
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, starts])
-        self.lengths = np.concatenate([self.lengths, lengths])
+        self.starts = np.concatenate([self.starts, len(self.ids) + borders[:-1]])
+        self.lengths = np.concatenate([self.lengths, np.diff(borders)])
+        self.ids = np.concatenate([self.ids, ids[runs(starts[at], lengths[at])]])
 
     def encode(self, b: TextBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the border of each text.
