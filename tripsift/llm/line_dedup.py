@@ -8,6 +8,7 @@ compared word by word. A line goes if an earlier line matches it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ LEAST_WORDS = 5
 _RARITY = 1 << 16
 _BLOCKS = 16
 # A word of a line's prefix: the line, its size and signature, and the word's place in it.
-PREFIX = np.dtype([("token", "<u8"), ("line", "<u8"), ("bits", "<u8"), ("size", "<i4"), ("place", "<i4")])
+PREFIX = np.dtype([("token", "<u8"), ("line", "<u8"), ("bits", "<u8", 4), ("size", "<i4"), ("place", "<i4")])
 
 
 @dataclass
@@ -107,6 +108,13 @@ def _near(size_a: np.ndarray, size_b: np.ndarray, place_a: np.ndarray, place_b:
     return (possible >= needed) & (bits <= size_a + size_b - 2 * needed)
 
 
+def _signatures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """256 bits for each set: each bit is the parity of the words that hash to it."""
+    flips = np.zeros((len(words), 4), np.uint64)
+    flips[np.arange(len(words)), (words >> np.uint64(6)) & np.uint64(3)] = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(flips, first, axis=0)
+
+
 def _suspect_pairs(r: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows (sorted by token and size) that pass every filter, distance by distance."""
     left, step = np.arange(len(r)), 1
@@ -115,7 +123,7 @@ def _suspect_pairs(r: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.nda
         a, b = r[left], r[left + step]
         open_ = (a["token"] == b["token"]) & (a["size"] >= t * b["size"] - 1e-9)
         left, a, b = left[open_], a[open_], b[open_]
-        near = _near(a["size"], b["size"], a["place"], b["place"], np.bitwise_count(a["bits"] ^ b["bits"]), t)
+        near = _near(a["size"], b["size"], a["place"], b["place"], np.bitwise_count(a["bits"] ^ b["bits"]).sum(axis=1), t)
         yield left[near], left[near] + step
         step += 1
 
@@ -155,9 +163,8 @@ def repeated_lines(
             r["token"] = x.words[runs(first, length)]
             r["line"], r["size"] = np.repeat(x.identity[once], length), np.repeat(size, length)
             r["place"] = runs(np.zeros_like(length), length)
-            parity = np.uint64(1) << (x.words[runs(first, size)] & np.uint64(63))
             if len(size):
-                r["bits"] = np.repeat(np.bitwise_xor.reduceat(parity, np.cumsum(size) - size), length)
+                r["bits"] = np.repeat(_signatures(x.words[runs(first, size)], np.cumsum(size) - size), length, axis=0)
             part = (r["token"] >> np.uint64(8)) % np.uint64(parts)
             r = r[np.argsort(part, kind="stable")]
             cuts = np.concatenate([[0], np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))]).tolist()
@@ -200,19 +207,22 @@ def repeated_lines(
             yield pa.RecordBatch.from_arrays(found, ["line", "words"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by group and place, equal lines side by side.
-        group, last, earlier = None, None, []
+        # Rows come sorted by group and place, equal lines side by side, words rarest first.
+        group, last, earlier = None, None, {}
         for batch in batches:
             gone = []
-            for own_group, line, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for own_group, line, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if own_group != group:
-                    group, earlier = own_group, []
+                    group, earlier = own_group, {}
                 if line == last:
                     continue
-                last, own = line, frozenset(np.frombuffer(words, np.uint64).tolist())
-                if any(_jaccard(own, e, t) for e in earlier):
+                words = np.frombuffer(packed, np.uint64).tolist()
+                last, own = line, frozenset(words)
+                prefix = words[: len(words) - math.ceil(t * len(words) - 1e-9) + 1]
+                if any(_similar(own, e, t) for e in {e for w in prefix for e in earlier.get(w, ())}):
                     gone.append(line)
-                earlier.append(own)
+                for w in prefix:
+                    earlier.setdefault(w, []).append(own)
             yield pa.RecordBatch.from_pydict({"line": pa.array(gone, pa.int64())})
 
     sets = docs.select(text).mapInArrow(word_sets, "line long, words binary")
@@ -224,7 +234,7 @@ def repeated_lines(
     return removed.groupBy(key).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
 
-def _jaccard(a: frozenset[int], b: frozenset[int], t: float) -> bool:
+def _similar(a: frozenset[int], b: frozenset[int], t: float) -> bool:
     """Whether two sets are similar enough; their sizes may settle it."""
     if min(len(a), len(b)) < t * max(len(a), len(b)) - 1e-9:
         return False

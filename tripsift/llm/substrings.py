@@ -27,7 +27,7 @@ from tripsift.llm.text import _PAD, TextBatch, hash_runs, mixed, runs, signed, s
 LENGTH = 200
 _GRAM = 32
 _SLICE = 4 << 20
-_SORTED = 4 << 20
+_SORTED = 2 << 20
 
 
 def _least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
