@@ -8,6 +8,8 @@ return the written result read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsift.operators import batches as _batches
@@ -17,6 +19,7 @@ from tripsift.plans import benchmark as _benchmark
 from tripsift.plans import clean as _clean
 from tripsift.plans import compare as _compare
 from tripsift.plans import hooks as _hooks
+from tripsift.plans import charges as _charges
 from tripsift.plans import incremental as _incremental
 from tripsift.plans import models as _models
 from tripsift.plans import reports as _reports
@@ -24,11 +27,30 @@ from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
 from tripsift.plans import stages as _stages
 from tripsift.plans import udf_speed as _udf_speed
-from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS
-from tripsift.session import use_utc
+from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS, QUARANTINE_FOLDER
+from tripsift.session import new_work_dir, use_utc
+from tripsift.sources.sinks import overwrite_parquet
+from tripsift.sources.trips import read_trip_tables
 from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table
 
 
+log = logging.getLogger(__name__)
+# The dates that the trip tables cover: first day, and the day after the last.
+PERIOD = ("2024-01-01", "2024-04-01")
+TRIP_FEEDS = ("trip_feed_1", "trip_feed_2", "trip_feed_3")
+
+
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund in the trip feed, and whether the trip it reverses is there too."""
+    return _charges.refund_matching(read_trip_tables(spark, TripInputs.in_folder(data_dir, TRIP_FEEDS).trips))
+
+
+def charge_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and by how much total charges differ from the sum of their parts."""
+    tables = {t: read_table(spark, data_dir, t) for t in TRIP_TABLES}
+    return _charges.charge_differences(tables)
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on both trip layouts; the written trips, read back."""
     run = _clean.run_clean_job_in_folder(spark, data_dir)
@@ -99,8 +121,10 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected conformed row with the first rule it fails."""
-    return _audit.rejected_trips(_ledger(spark, data_dir))
+    """Every rejected conformed row with the first rule it fails, written to a quarantine table."""
+    path = f"{new_work_dir(spark, 'quarantine')}/{QUARANTINE_FOLDER}"
+    overwrite_parquet(_audit.rejected_trips(_ledger(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def rejection_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +359,9 @@ def speed_sum_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum speeds over the written trips with the built-in formula and with Python code."""
     run = _clean.run_clean_job_in_folder(spark, data_dir)
     trips = spark.read.parquet(run.trips_path)
-    return _benchmark.speed_sum_benchmark(trips, _udf_speed.python_speed).to_frame(spark)
+    result = _benchmark.speed_sum_benchmark(trips, _udf_speed.python_speed)
+    log.info("speed sums: %s", result)
+    return result.to_frame(spark)
 
 
 def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,25 +376,21 @@ def map_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_trip_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the current layout into a table stored by pickup date, then merge the legacy
     layout as a re-delivery that replaces the dates it covers."""
-    from tripsift.session import new_work_dir
-    from tripsift.sources.sinks import overwrite_parquet
-
     inputs = TripInputs.in_folder(data_dir)
     zones = _clean.zones_of(spark, inputs)
     root = new_work_dir(spark, "reload")
-    table = f"{root}/trips"
+    table = _incremental.DatedTripTable(spark, f"{root}/trips")
     existing = _clean.clean_trips_frame(
         _clean.conformed_trips(spark, inputs.only("taxi_trips")), zones
     )
-    overwrite_parquet(existing, table, ["pickup_date"])
+    table.replace_dates(existing)
     delivery = _clean.clean_trips_frame(
         _clean.conformed_trips(spark, inputs.only("taxi_trips_legacy")), zones
     )
-    return _incremental.reload_trip_dates(spark, table, delivery, f"{root}/avg_speed_per_hour")
+    return _incremental.reload_trip_dates(table, delivery, f"{root}/avg_speed_per_hour")
 
 
 def _stream_inputs(spark: SparkSession, data_dir: str):
-    from tripsift.session import new_work_dir
     from tripsift.streaming import trips as streams
 
     inputs = TripInputs.in_folder(data_dir)
@@ -403,9 +425,14 @@ def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickup-zone counts over the trip stream with a two-hour lateness bound;
-    the windows closed once the available input is consumed."""
+    the windows closed once the available input is consumed. Trips outside the covered period are
+    stored apart, in ``outside_period`` beside the counts."""
     streams, trips, zones, work = _stream_inputs(spark, data_dir)
-    counts = streams.late_dropping_counts(trips, zones)
+    outside = trips.where(~streams.in_period(PERIOD)).writeStream.format("parquet")
+    outside.option("path", f"{work}/outside_period").option(
+        "checkpointLocation", f"{work}/_outside_checkpoint"
+    ).trigger(availableNow=True).start().awaitTermination()
+    counts = streams.late_dropping_counts(trips, zones, PERIOD)
     query = (
         counts.writeStream.format("parquet")
         .option("path", f"{work}/counts")
@@ -415,6 +442,8 @@ def late_row_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
+    dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    log.info("%d rows came after their hour had closed", dropped)
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -431,7 +460,6 @@ def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit trip durations on January-February, predict March; the saved model lies in a
     fresh folder under the checkpoint folder."""
-    from tripsift.session import new_work_dir
-
     report = _models.trip_duration_model(_trips(spark, data_dir), new_work_dir(spark, "model"))
+    log.info("mean absolute error %s", {k: v for k, v in vars(report).items() if k != "predictions"})
     return report.predictions

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ from tripsift.sources.trips import list_parquet_files, read_trip_files
 from tripsift.sources.zones import read_zone_lookup
 
 BATCH = "batch_id"
+FILES_PER_DATE = 8
+# A missing folder, or one left by a stop before its first file was committed.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,14 @@ class IncrementalCleaner:
         return f"{self.root}/{name}"
 
     def _read_optional(self, name: str) -> DataFrame | None:
+        """The table, or None if nothing was written there yet. Any other error is raised: a
+        store that cannot be read must not look like an empty one."""
         try:
             return self.spark.read.parquet(self._path(name))
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_WRITTEN:
+                return None
+            raise
 
     def committed(self) -> tuple[int, set[str]]:
         """The last committed batch id (0 if none) and the files already processed."""
@@ -94,9 +102,12 @@ class IncrementalCleaner:
             self._write_hourly(last)
             return BatchResult(None, [], 0)
         batch = last + 1
+        manifest_path = f"manifest/{BATCH}={batch}"
+        if self._read_optional(manifest_path) is not None:
+            raise RuntimeError(f"batch {batch} under {self.root} is committed and is not overwritten")
         zones = read_zone_lookup(self.spark, self.zones_path)
         conformed = read_trip_files(self.spark, files)
-        fresh = self._unseen(conformed.select(*CONFORMED).where(F.col(PICKUP).isNotNull()))
+        fresh = self._unseen(conformed.select(*CONFORMED).where(F.col(PICKUP).isNotNull()), last)
         cleaned = clean_trips_frame(fresh, zones, with_guarded_speed)
         trips_path = f"{self._path(TRIPS_FOLDER)}/{BATCH}={batch}"
         overwrite_parquet(cleaned, trips_path)
@@ -109,16 +120,15 @@ class IncrementalCleaner:
         )
         overwrite_parquet(part, f"{self._path('hourly_parts')}/{BATCH}={batch}")
         manifest = self.spark.createDataFrame([(f,) for f in files], "path string")
-        overwrite_parquet(manifest, f"{self._path('manifest')}/{BATCH}={batch}")
+        overwrite_parquet(manifest, self._path(manifest_path))
         self._write_hourly(batch)
         return BatchResult(batch, files, written.count())
 
-    def _unseen(self, conformed: DataFrame) -> DataFrame:
-        """Complete new rows not equal to a row accepted by an earlier batch."""
-        keys = self._read_optional("keys")
-        last, _ = self.committed()
-        if keys is None or last == 0:
+    def _unseen(self, conformed: DataFrame, last: int) -> DataFrame:
+        """Complete new rows not equal to a row accepted by a batch up to ``last``."""
+        if last == 0:
             return conformed
+        keys = self.spark.read.parquet(self._path("keys"))
         dates = [
             r[0]
             for r in conformed.select(pickup_date(F.col(PICKUP))).distinct().collect()
@@ -150,12 +160,53 @@ class IncrementalCleaner:
         overwrite_parquet(hourly, self._path(HOURLY_FOLDER))
 
 
-def reload_trip_dates(spark: SparkSession, table_path: str, delivery: DataFrame, hourly_path: str) -> DataFrame:
-    """Merge a cleaned delivery into a cleaned trip table stored by ``pickup_date``:
-    dates present in the delivery get exactly the delivery's rows, other dates keep theirs.
-    Then recompute the hourly table from the merged trips. Idempotent for a repeated
-    delivery; a failed run leaves the previous table in place."""
-    replace_partitions(delivery.select(*CLEAN_TRIP_COLUMNS), table_path, ["pickup_date"])
-    merged = spark.read.parquet(table_path).select(*CLEAN_TRIP_COLUMNS)
+class DatedTripTable:
+    """Cleaned trips stored by pickup date, replaced date by date.
+
+    ``data/version=N/pickup_date=D/`` holds what version N brought, and ``dates/version=N`` the
+    version that each date is read from. The latter is a small file written last: until it is
+    there, readers see the table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _dates(self) -> DataFrame | None:
+        try:
+            dates = self.spark.read.parquet(f"{self.root}/dates")
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_WRITTEN:
+                return None
+            raise
+        latest = dates.agg(F.max("version")).first()[0]
+        return dates.where(F.col("version") == latest)
+
+    def trips(self) -> DataFrame:
+        dates = self._dates().select("pickup_date", F.col("data_version").alias("version"))
+        data = self.spark.read.parquet(f"{self.root}/data").withColumn("pickup_date", F.col("pickup_date").cast("string"))
+        return data.join(F.broadcast(dates), ["pickup_date", "version"]).select(*CLEAN_TRIP_COLUMNS)
+
+    def replace_dates(self, delivery: DataFrame) -> None:
+        """Give every date of the delivery exactly its rows. Other dates keep theirs."""
+        before = self._dates()
+        version = 1 if before is None else before.first()["version"] + 1
+        path = f"{self.root}/data/version={version}"
+        # A few files per date, however many tasks there are.
+        part = F.pmod(F.xxhash64(*CLEAN_TRIP_COLUMNS), F.lit(FILES_PER_DATE))
+        overwrite_parquet(delivery.select(*CLEAN_TRIP_COLUMNS).repartition("pickup_date", part), path, ["pickup_date"])
+        written = self.spark.read.parquet(path).select(F.col("pickup_date").cast("string")).distinct()
+        dates = written.withColumn("data_version", F.lit(version))
+        if before is not None:
+            kept = before.select("pickup_date", "data_version").join(written, "pickup_date", "left_anti")
+            dates = dates.unionByName(kept)
+        overwrite_parquet(dates.coalesce(1), f"{self.root}/dates/version={version}")
+
+
+def reload_trip_dates(table: DatedTripTable, delivery: DataFrame, hourly_path: str) -> DataFrame:
+    """Merge a cleaned delivery into a trip table and recompute the hourly table from the result.
+    Repeating a delivery changes nothing."""
+    table.replace_dates(delivery)
+    merged = table.trips()
     overwrite_parquet(hourly_avg_speed(merged), hourly_path)
     return merged

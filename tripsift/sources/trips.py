@@ -36,7 +36,8 @@ class MissingTripColumn(ValueError):
 
 
 def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
-    """Every ``*.parquet`` file directly under ``folder`` (not recursive), sorted by path.
+    """Every ``*.parquet`` file directly under ``folder`` (not recursive), sorted by path; if
+    ``folder`` is itself a file, that file.
 
     Listing goes through Spark's file source, so it works for any file system Spark can
     read; only file paths reach the driver, never file contents.
@@ -52,7 +53,7 @@ def list_parquet_files(spark: SparkSession, folder: str) -> list[str]:
     except AnalysisException as exc:
         raise MissingTripFiles(f"no trip files in folder {folder}: {exc}") from exc
     wanted = _bare_path(folder)
-    return sorted(r.path for r in listed if _bare_path(posixpath.dirname(r.path)) == wanted)
+    return sorted(r.path for r in listed if wanted in (_bare_path(posixpath.dirname(r.path)), _bare_path(r.path)))
 
 
 def _bare_path(path: str) -> str:
@@ -140,9 +141,8 @@ def read_trip_tables(spark: SparkSession, tables: Mapping[str, str | Sequence[st
     conformed frame whose ``source_table`` column holds each row's table name."""
     parts = []
     for name, where in tables.items():
-        if isinstance(where, str) and not where.endswith(".parquet"):
+        if isinstance(where, str):
             parts.append(read_trip_folder(spark, where, name))
         else:
-            files = [where] if isinstance(where, str) else list(where)
-            parts.append(read_trip_files(spark, files, name))
+            parts.append(read_trip_files(spark, list(where), name))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.speed import speed_e4
@@ -155,15 +155,27 @@ def latest_counts(changelog: DataFrame) -> DataFrame:
     )
 
 
-def late_dropping_counts(trips: DataFrame, zones: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def in_period(period: tuple[str, str]) -> Column:
+    """Whether a pickup lies between the first date (included) and the last (excluded)."""
+    first, last = (F.lit(d).cast("timestamp") for d in period)
+    return F.coalesce((F.col(PICKUP) >= first) & (F.col(PICKUP) < last), F.lit(False))
+
+
+def late_dropping_counts(
+    trips: DataFrame, zones: DataFrame, period: tuple[str, str], lateness: str = "2 hours"
+) -> DataFrame:
     """Hourly pickup-zone counts with a lateness bound.
 
+    Only pickups inside ``period`` count and move the watermark: a single meter clock set years
+    ahead would otherwise close every later hour. Hours still open when the input ends are
+    emitted once later trips close them.
+
     The watermark trails the latest pickup seen by ``lateness``; a row whose hour window
     has closed (window end at or before the watermark) is dropped, and each window is
     emitted once, when it closes. Repeats are removed within the watermark: the
     deduplication key holds the pickup time, so its state is evicted as time passes.
     """
-    timed = drop_null_nan(trips).withWatermark(PICKUP, lateness)
+    timed = drop_null_nan(trips).where(in_period(period)).withWatermark(PICKUP, lateness)
     distinct = timed.dropDuplicates(CONFORMED)
     cleaned = with_guarded_speed(enrich_zones(with_time_features(valid_trips(distinct)), zones))
     return (

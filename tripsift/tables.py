@@ -23,9 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
     exists, else folder ``name``)."""
     base = data_dir.rstrip("/")
     file_path = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(file_path):
-        return file_path
-    return f"{base}/{name}"
+    return file_path if _exists(file_path) or not _exists(f"{base}/{name}") else f"{base}/{name}"
+
+
+def _exists(path: str) -> bool:
+    """Asks the path's own file system, through the running session if there is one."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return os.path.exists(path)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
 @dataclass(frozen=True)
