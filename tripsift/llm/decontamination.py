@@ -179,6 +179,9 @@ def find_leaks(
     )
 
     def search(items: Items) -> DataFrame:
+        if not len(items.ids):
+            return docs.sparkSession.createDataFrame([], schema)
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, text):
@@ -200,8 +203,7 @@ def find_leaks(
         size += len(row["text"].encode())
         if size >= block_bytes:
             result, block, size = result.union(search(_indexed(block))), [], 0
-    items = _indexed(block)
-    return result.union(search(items)) if len(items.ids) else result
+    return result.union(search(_indexed(block)))
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, key: str = "doc_id") -> DataFrame:
