@@ -24,6 +24,8 @@ from tripsift.llm.components import connected_components, joined_numbers
 from tripsift.llm.text import TextBatch, signed, slices, text_batch
 
 FAN_OUT = 8
+# A shingle takes 64 bytes while its bits are counted, so texts are taken in small parts.
+_SLICE = 2 << 20
 _FRONTIER = 1 << 20
 
 
@@ -72,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, _SLICE):
                 found = _fingerprints(text_batch(part.column(text), lower=True), shingle_words)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in kept] + [pa.array(signed(found))], [*kept, "simhash"]
