@@ -342,6 +342,19 @@ def clean_trips_udf_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.trips_path).select(*CLEAN_TRIP_COLUMNS)
 
 
+def clean_trips_custom_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job with a user function on batches of trips: it keeps the covered dates,
+    fills missing passenger counts and adds the cost per passenger."""
+    step = _batches.BatchStep(
+        _hooks.cost_per_passenger,
+        {"first_date": "2024-01-01", "last_date": "2024-03-31", "default_count": 1},
+        "pyarrow",
+        "cost_per_passenger double",
+    )
+    run = _clean.run_clean_job_in_folder(spark, data_dir, batch_step=step)
+    return spark.read.parquet(run.trips_path)
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job with the built-in speed and with the Python speed, and compare the two
     output folders (IDENTICAL when trips and hourly tables agree)."""
@@ -411,7 +424,7 @@ def hourly_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.run_hourly_stream(
         streams.clean_stream(trips, zones), f"{work}/hourly", f"{work}/_checkpoint"
     )
-    return spark.read.parquet(f"{work}/hourly").select(*HOURLY_COLUMNS).orderBy("pickup_hour")
+    return streams.current_hourly(spark, f"{work}/hourly").select(*HOURLY_COLUMNS).orderBy("pickup_hour")
 
 
 def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

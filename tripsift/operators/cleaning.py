@@ -7,6 +7,7 @@ features, attach zones, compute the guarded speed and drop trips without one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,14 @@ def drop_null_nan(conformed: DataFrame) -> DataFrame:
     return conformed.where(is_complete())
 
 
-def dedup_trips(complete: DataFrame) -> DataFrame:
-    """One copy of each distinct ten-column row.
+def dedup_trips(complete: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """One copy of each distinct ten-column row, with the ``added`` columns of one of its copies.
 
     A distinct is an aggregation on all ten columns; its partial aggregation runs before
     the shuffle, so a row repeated many times is collapsed inside each map task and a hot
     group of copies never crosses the network more than once per task.
     """
-    return complete.select(*CONFORMED).distinct()
+    return complete.select(*CONFORMED, *added).dropDuplicates(CONFORMED)
 
 
 def with_duration(df: DataFrame) -> DataFrame:
@@ -100,6 +101,6 @@ def with_guarded_speed(df: DataFrame) -> DataFrame:
     )
 
 
-def project_clean(df: DataFrame) -> DataFrame:
-    """The seventeen output columns of the cleaned trips, in order."""
-    return df.select(*CLEAN_TRIP_COLUMNS)
+def project_clean(df: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """The seventeen output columns of the cleaned trips, in order, then the ``added`` ones."""
+    return df.select(*CLEAN_TRIP_COLUMNS, *added)

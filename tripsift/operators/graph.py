@@ -28,7 +28,8 @@ def pagerank(
     r(u) w(u, v) / W(u) + sum over dangling u of r(u) / N)``, summing to 1.
 
     ``edges`` has ``src``, ``dst`` and a positive weight ``w``. Power iteration stops when
-    the L1 change of an iteration is at most ``tol``. Each iteration joins the (cached)
+    the L1 change of an iteration is at most ``tol``; an error is raised if ``max_iter``
+    iterations do not get there. Each iteration joins the (cached)
     normalised edges with the current scores and sums per destination; the dangling mass
     is one number per iteration. Each iteration's scores are written as a reliable
     checkpoint, so a lost executor recomputes one step and plans never grow.
@@ -81,6 +82,8 @@ def pagerank(
         change, dangling_mass = float(stats[0]), float(stats[1] or 0.0)
         ranks = new
     norm.unpersist()
+    if change > tol:
+        raise RuntimeError(f"scores still change by {change} after {max_iter} iterations")
     scores = ranks.select(F.col("node"), F.col("r").alias("score"))
     return PageRankResult(scores, it, change)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.speed import speed_e4
+from tripsift.operators.batches import BatchStep
 from tripsift.operators.cleaning import (
     dedup_trips,
     drop_null_nan,
@@ -28,7 +29,7 @@ from tripsift.operators.cleaning import (
     with_time_features,
 )
 from tripsift.operators.enrich import enrich_zones
-from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_FOLDER, TRIPS_FOLDER
+from tripsift.schema import CLEAN_TRIP_COLUMNS, CONFORMED, HOURLY_FOLDER, TRIPS_FOLDER
 from tripsift.session import new_work_dir, use_utc
 from tripsift.sources.sinks import overwrite_parquet, read_back
 from tripsift.sources.trips import SOURCE_TABLE, read_trip_folder, read_trip_tables
@@ -66,10 +67,13 @@ def clean_trips_frame(
 
     ``speed_step`` adds ``avg_speed_mph`` and drops trips without one; by default the
     built-in guarded speed, or a step that calls user code (see ``plans.udf_speed``).
+    Columns beyond the conformed ones are carried along, unless named like an output column.
     """
-    distinct = dedup_trips(drop_null_nan(conformed.drop(SOURCE_TABLE)))
+    known = {*CONFORMED, *CLEAN_TRIP_COLUMNS, SOURCE_TABLE}
+    added = [c for c in conformed.columns if c not in known]
+    distinct = dedup_trips(drop_null_nan(conformed), added)
     enriched = zone_enriched(valid_trips(distinct), zones)
-    return project_clean(speed_step(enriched))
+    return project_clean(speed_step(enriched), added)
 
 
 def hourly_avg_speed(trips: DataFrame) -> DataFrame:
@@ -113,13 +117,15 @@ def run_clean_job(
     zones_path: str | None,
     output_root: str,
     speed_step: SpeedStep = with_guarded_speed,
+    batch_step: BatchStep | None = None,
 ) -> CleanRun:
     """Run the cleaning job end to end.
 
     Reads every trip file with its own physical schema, writes ``trips/`` under
     ``output_root`` (replacing a previous run's), reads it back, writes
     ``avg_speed_per_hour/`` from it, and reports the number of trip rows written. A trip
-    folder without Parquet files fails with an error naming the folder.
+    folder without Parquet files fails with an error naming the folder. ``batch_step`` is user
+    code for batches of the conformed columns, run before incomplete rows are dropped.
     """
     use_utc(spark)
     if isinstance(inputs, str):
@@ -130,6 +136,8 @@ def run_clean_job(
     else:
         conformed = conformed_trips(spark, inputs)
         zones = read_zone_lookup(spark, zones_path or inputs.zones)
+    if batch_step:
+        conformed = batch_step.apply(conformed.select(*CONFORMED))
     root = output_root.rstrip("/")
     trips_path, hourly_path = f"{root}/{TRIPS_FOLDER}", f"{root}/{HOURLY_FOLDER}"
     overwrite_parquet(clean_trips_frame(conformed, zones, speed_step), trips_path)
@@ -140,11 +148,14 @@ def run_clean_job(
 
 
 def run_clean_job_in_folder(
-    spark: SparkSession, data_dir: str, speed_step: SpeedStep = with_guarded_speed
+    spark: SparkSession,
+    data_dir: str,
+    speed_step: SpeedStep = with_guarded_speed,
+    batch_step: BatchStep | None = None,
 ) -> CleanRun:
     """Run the cleaning job on the trip tables of ``data_dir`` into a fresh work folder."""
     inputs = TripInputs.in_folder(data_dir)
-    return run_clean_job(spark, inputs, None, new_work_dir(spark, "clean"), speed_step)
+    return run_clean_job(spark, inputs, None, new_work_dir(spark, "clean"), speed_step, batch_step)
 
 
 def clean_trips_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:

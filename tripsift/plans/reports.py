@@ -214,15 +214,10 @@ def distance_histogram(trips: DataFrame, last_bin: int = 50) -> DataFrame:
 
 
 def speed_quantiles_per_hour(trips: DataFrame) -> DataFrame:
-    q = nearest_rank_quantiles(
-        trips, ["pickup_hour"], "avg_speed_mph", {"median_mph": "0.5", "p90_mph": "0.9"},
-        count_col="trip_count",
-    )
-    ext = trips.groupBy("pickup_hour").agg(
-        F.min("avg_speed_mph").alias("min_mph"), F.max("avg_speed_mph").alias("max_mph")
-    )
-    return q.join(ext, "pickup_hour").select(
-        "pickup_hour", "trip_count", "min_mph", "median_mph", "p90_mph", "max_mph"
+    """The extremes are the quantiles 0 and 1, so the trips are read once."""
+    return nearest_rank_quantiles(
+        trips, ["pickup_hour"], "avg_speed_mph",
+        {"min_mph": "0", "median_mph": "0.5", "p90_mph": "0.9", "max_mph": "1"}, count_col="trip_count",
     )
 
 
@@ -317,21 +312,12 @@ def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_heavy_pickup_zones(trips: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Pickup zones holding at least ``min_share`` of all trips.
 
-    One pass of the frequent-items algorithm (bounded memory per task) returns a small
-    superset of the heavy zones; a second pass counts just those candidates. Zones at or
-    above ``min_share`` of all trips are reported.
+    Trips are counted per zone in one pass; the counts are exact, which is the best estimate.
     """
-    zones = trips.select("PULocationID")
-    candidates = zones.stat.freqItems(["PULocationID"], support=min_share / 2).first()[0]
-    candidates = [int(c) for c in candidates if c is not None]
-    # Candidates keep their id; every other trip falls into one null group, so the
-    # aggregate has at most len(candidates) + 1 rows and also yields the total.
-    key = F.when(F.col("PULocationID").isin(candidates), F.col("PULocationID"))
-    counted = zones.groupBy(key.alias("PULocationID")).agg(F.count(F.lit(1)).alias("est_count"))
+    counted = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("est_count"))
     total = F.sum("est_count").over(Window.partitionBy())
     return (
         counted.withColumn("n", total)
-        .where(F.col("PULocationID").isNotNull())
         .where(F.col("est_count") >= F.lit(min_share) * F.col("n"))
         .select("PULocationID", "est_count")
     )

@@ -30,6 +30,8 @@ from tripsift.schema import CONFORMED, PICKUP
 from tripsift.session import use_utc
 from tripsift.sources.trips import conform_trips
 
+# Bounds a micro-batch when a large backlog is read.
+FILES_PER_BATCH = 1000
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -49,7 +51,7 @@ def _source(spark: SparkSession, where: str, files_per_batch: int) -> DataFrame:
 
 
 def trip_stream(
-    spark: SparkSession, tables: Mapping[str, str], files_per_batch: int = 1
+    spark: SparkSession, tables: Mapping[str, str], files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Both layouts as one conformed stream of the ten trip columns."""
     use_utc(spark)
@@ -65,8 +67,9 @@ def trip_stream(
 
 def clean_stream(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Cleaned trips of a conformed stream: repeats removed over the whole stream."""
-    distinct = drop_null_nan(trips).dropDuplicates(CONFORMED)
-    enriched = enrich_zones(with_time_features(valid_trips(distinct)), zones)
+    # Impossible trips go first, so that they never enter the deduplication state.
+    distinct = valid_trips(drop_null_nan(trips)).dropDuplicates(CONFORMED)
+    enriched = enrich_zones(with_time_features(distinct), zones)
     return project_clean(with_guarded_speed(enriched))
 
 
@@ -92,8 +95,9 @@ def hourly_state(clean: DataFrame) -> DataFrame:
 
 
 def run_hourly_stream(clean: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep the hourly table at ``table`` current: after each micro-batch the full
-    (24-row) aggregate replaces the table."""
+    """Keep the hourly table at ``table`` current: each micro-batch adds the full (24-row)
+    aggregate as a new version in one file, so readers always find a whole table
+    (see ``current_hourly``)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
@@ -105,8 +109,9 @@ def run_hourly_stream(clean: DataFrame, table: str, checkpoint: str) -> None:
                     / F.lit(10000.0)
                 ).alias("avg_speed_mph"),
             )
+            .coalesce(1)
             .write.mode("overwrite")
-            .parquet(table)
+            .parquet(f"{table}/version={batch_id}")
         )
 
     query = (
@@ -120,6 +125,13 @@ def run_hourly_stream(clean: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def current_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of the hourly table."""
+    versions = spark.read.parquet(table)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 ZONE_SLOT = ["PULocationID", "pickup_date", "pickup_hour"]
 
 
@@ -176,8 +188,8 @@ def late_dropping_counts(
     deduplication key holds the pickup time, so its state is evicted as time passes.
     """
     timed = drop_null_nan(trips).where(in_period(period)).withWatermark(PICKUP, lateness)
-    distinct = timed.dropDuplicates(CONFORMED)
-    cleaned = with_guarded_speed(enrich_zones(with_time_features(valid_trips(distinct)), zones))
+    distinct = valid_trips(timed).dropDuplicates(CONFORMED)
+    cleaned = with_guarded_speed(enrich_zones(with_time_features(distinct), zones))
     return (
         cleaned.groupBy("PULocationID", F.window(PICKUP, "1 hour").alias("slot"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
