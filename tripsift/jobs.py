@@ -442,19 +442,9 @@ def late_row_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stored apart, in ``outside_period`` beside the counts."""
     streams, trips, zones, work = _stream_inputs(spark, data_dir)
     outside = trips.where(~streams.in_period(PERIOD)).writeStream.format("parquet")
-    outside.option("path", f"{work}/outside_period").option(
-        "checkpointLocation", f"{work}/_outside_checkpoint"
-    ).trigger(availableNow=True).start().awaitTermination()
-    counts = streams.late_dropping_counts(trips, zones, PERIOD)
-    query = (
-        counts.writeStream.format("parquet")
-        .option("path", f"{work}/counts")
-        .option("checkpointLocation", f"{work}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    streams.drain(spark, outside.option("path", f"{work}/outside_period"), f"{work}/_outside_checkpoint")
+    counts = streams.late_dropping_counts(trips, zones, PERIOD).writeStream.format("parquet")
+    query = streams.drain(spark, counts.option("path", f"{work}/counts"), f"{work}/_checkpoint")
     dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
     log.info("%d rows came after their hour had closed", dropped)
     return spark.read.parquet(f"{work}/counts")
@@ -470,6 +460,11 @@ def zone_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models.zone_clusters(_trips(spark, data_dir))
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone for the last week of the covered period, from the weeks before."""
+    return _models.zone_demand_forecast(_trips(spark, data_dir), PERIOD[0], "2024-03-25", days=7)
+
+
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit trip durations on January-February, predict March; the saved model lies in a
     fresh folder under the checkpoint folder."""

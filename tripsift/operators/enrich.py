@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsift.operators.joins import fits_broadcast
-
 ROLES = {
     "pickup": ("PULocationID", "pickup_borough", "pickup_zone"),
     "dropoff": ("DOLocationID", "dropoff_borough", "dropoff_zone"),
@@ -26,10 +24,7 @@ def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner-join the lookup on the pickup id, then on the dropoff id.
 
     Names are copied verbatim. An id missing from the lookup drops the trip; an id listed
-    twice yields a row per listing. The lookup is broadcast after a size check, so the
-    trips are never shuffled for these joins.
+    twice yields a row per listing. A lookup below Spark's broadcast threshold is sent
+    to every executor, so that the trips are not shuffled.
     """
-    pickup, dropoff = zone_role(zones, "pickup"), zone_role(zones, "dropoff")
-    if fits_broadcast(zones):
-        pickup, dropoff = F.broadcast(pickup), F.broadcast(dropoff)
-    return trips.join(pickup, "PULocationID").join(dropoff, "DOLocationID")
+    return trips.join(zone_role(zones, "pickup"), "PULocationID").join(zone_role(zones, "dropoff"), "DOLocationID")

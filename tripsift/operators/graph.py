@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsift.operators.joins import fits_broadcast
+STEPS = 5
 
 
 @dataclass(frozen=True)
@@ -22,70 +22,46 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
+    max_iter: int = 400,
 ) -> PageRankResult:
     """Scores ``r`` solving ``r(v) = (1 - d) / N + d * (sum over u with W(u) > 0 of
     r(u) w(u, v) / W(u) + sum over dangling u of r(u) / N)``, summing to 1.
 
-    ``edges`` has ``src``, ``dst`` and a positive weight ``w``. Power iteration stops when
-    the L1 change of an iteration is at most ``tol``; an error is raised if ``max_iter``
-    iterations do not get there. Each iteration joins the (cached)
-    normalised edges with the current scores and sums per destination; the dangling mass
-    is one number per iteration. Each iteration's scores are written as a reliable
-    checkpoint, so a lost executor recomputes one step and plans never grow.
+    ``edges`` has ``src``, ``dst`` and a positive weight ``w``. What dangling nodes give is the same
+    for every node, so it only scales the solution of ``x(v) = 1 + d * sum of x(u) w(u, v) / W(u)``.
+    That one is iterated, at one join and one sum per step, and divided by its total at the end.
+
+    Every ``STEPS`` steps the scores are written as a reliable checkpoint, which bounds the plan and
+    what a lost executor has to redo. Iteration stops when the relative L1 change between two
+    checkpoints is at most ``tol``; an error is raised if ``max_iter`` steps do not get there.
     """
-    spark = edges.sparkSession
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .union(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    passed = (
+        edges.join(out_weight, "src")
+        .select("src", "dst", (damping * F.col("w") / F.col("out_weight")).alias("p"))
+        .repartition("src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    flagged = nodes.join(
-        out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left"
-    ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    small = fits_broadcast(flagged)
-    ranks = flagged.select("node", "dangling", F.lit(1.0 / n).alias("r")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    stats = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0))).first()
-    dangling_mass = stats[0] or 0.0
-    change, it = float("inf"), 0
-    while it < max_iter and change > tol:
-        it += 1
-        src_ranks = ranks.select(F.col("node").alias("src"), "r")
-        if small:
-            src_ranks = F.broadcast(src_ranks)
-        incoming = norm.join(src_ranks, "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("in_r")
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            flagged.join(incoming, "node", "left")
-            .select("node", "dangling", (F.lit(base) + damping * F.coalesce("in_r", F.lit(0.0))).alias("r"))
-        )
-        # A reliable checkpoint per iteration keeps both the plan and the lineage short.
-        new = new.checkpoint(eager=True)
-        old = ranks.select("node", F.col("r").alias("r_old"))
-        stats = new.join(old, "node").agg(
-            F.sum(F.abs(F.col("r") - F.col("r_old"))),
-            F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(0.0)),
-        ).first()
-        change, dangling_mass = float(stats[0]), float(stats[1] or 0.0)
-        ranks = new
-    norm.unpersist()
-    if change > tol:
-        raise RuntimeError(f"scores still change by {change} after {max_iter} iterations")
-    scores = ranks.select(F.col("node"), F.col("r").alias("score"))
-    return PageRankResult(scores, it, change)
+    ends = F.explode(F.array("src", "dst")).alias("node")
+    start = edges.select(ends).distinct().withColumn("x", F.lit(1.0)).persist(StorageLevel.MEMORY_AND_DISK)
+    scores, total, change, steps = start, float(start.count()), float("inf"), 0
+    while change > tol * total and steps < max_iter:
+        new = scores
+        for _ in range(STEPS):
+            given = passed.join(new.withColumnRenamed("node", "src"), "src")
+            given = given.select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("x"))
+            new = start.unionByName(given).groupBy("node").agg(F.sum("x").alias("x"))
+        new = new.checkpoint()
+        steps += STEPS
+        both = new.join(scores.withColumnRenamed("x", "before"), "node")
+        total, change = both.agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("before")))).first()
+        total, change = total or 0.0, change or 0.0
+        scores = new
+    passed.unpersist()
+    start.unpersist()
+    if change > tol * total:
+        raise RuntimeError(f"scores still change by {change / total} after {steps} steps")
+    return PageRankResult(scores.select("node", (F.col("x") / F.lit(total)).alias("score")), steps, change)
 
 
 def ranked(scores: DataFrame) -> DataFrame:

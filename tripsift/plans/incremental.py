@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from tripsift.functions.speed import speed_e4
 from tripsift.functions.time import pickup_date
-from tripsift.operators.cleaning import with_guarded_speed
-from tripsift.operators.enrich import enrich_zones
-from tripsift.plans.clean import clean_trips_frame, hourly_avg_speed
+from tripsift.operators.cleaning import project_clean, with_guarded_speed
+from tripsift.plans.clean import hourly_avg_speed, zone_enriched
 from tripsift.plans.stages import possible_trips
-from tripsift.schema import CLEAN_TRIP_COLUMNS, CONFORMED, HOURLY_FOLDER, PICKUP, TRIPS_FOLDER
+from tripsift.schema import CLEAN_TRIP_COLUMNS, CONFORMED, DROPOFF, HOURLY_FOLDER, PICKUP, TRIPS_FOLDER
 from tripsift.session import use_utc
 from tripsift.sources.sinks import overwrite_parquet, replace_partitions
 from tripsift.sources.trips import list_parquet_files, read_trip_files
@@ -108,11 +107,15 @@ class IncrementalCleaner:
         zones = read_zone_lookup(self.spark, self.zones_path)
         conformed = read_trip_files(self.spark, files)
         fresh = self._unseen(conformed.select(*CONFORMED).where(F.col(PICKUP).isNotNull()), last)
-        cleaned = clean_trips_frame(fresh, zones, with_guarded_speed)
+        possible = zone_enriched(possible_trips(fresh), zones)
+        # The two times complete the ten columns that tell trips apart.
+        cleaned = project_clean(with_guarded_speed(possible), [PICKUP, DROPOFF])
         trips_path = f"{self._path(TRIPS_FOLDER)}/{BATCH}={batch}"
         overwrite_parquet(cleaned, trips_path)
         written = self.spark.read.parquet(trips_path)
-        accepted = self._accepted_keys(fresh, zones).withColumn(BATCH, F.lit(batch))
+        accepted = written.select(*CONFORMED).distinct().withColumns(
+            {"pickup_date": pickup_date(F.col(PICKUP)), BATCH: F.lit(batch)}
+        )
         replace_partitions(accepted, self._path("keys"), ["pickup_date", BATCH])
         part = written.groupBy("pickup_hour").agg(
             F.count(F.lit(1)).alias("trip_count"),
@@ -136,12 +139,6 @@ class IncrementalCleaner:
         earlier = keys.where(F.col("pickup_date").isin(dates) & (F.col(BATCH) <= last))
         return conformed.join(earlier.select(*CONFORMED), CONFORMED, "left_anti")
 
-    def _accepted_keys(self, fresh: DataFrame, zones: DataFrame) -> DataFrame:
-        """Distinct ten-column rows of the batch that reached the cleaned trips."""
-        kept = with_guarded_speed(enrich_zones(possible_trips(fresh), zones))
-        kept = kept.select(*CONFORMED).distinct()
-        return kept.withColumn("pickup_date", pickup_date(F.col(PICKUP)))
-
     def _write_hourly(self, last: int) -> None:
         parts = self._read_optional("hourly_parts")
         if parts is None or last == 0:

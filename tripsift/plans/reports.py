@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsift.functions.speed import speed_e4
-from tripsift.operators.joins import fits_broadcast
 from tripsift.operators.quantiles import nearest_rank_quantiles
 
 
-
-
 def trip_count() -> Column:
     return F.count(F.lit(1)).alias("trip_count")
 
@@ -99,8 +96,6 @@ def dropoff_borough_matrix(trips: DataFrame) -> DataFrame:
 def airport_trip_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips from an airport zone (by pickup) or else to one (by dropoff)."""
     airports = zones.where(F.col("service_zone") == "Airports").select("LocationID").distinct()
-    if fits_broadcast(airports):
-        airports = F.broadcast(airports)
     pu = airports.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("pu_air"))
     do = airports.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("do_air"))
     flagged = trips.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")

@@ -16,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripsift.functions.speed import speed_e4
 from tripsift.operators.cleaning import (
@@ -32,7 +33,27 @@ from tripsift.sources.trips import conform_trips
 
 # Bounds a micro-batch when a large backlog is read.
 FILES_PER_BATCH = 1000
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Run a stream until the available input is consumed.
+
+    Its state is kept in RocksDB, off the JVM heap. A query copies the session's settings when it
+    starts, so the caller's own setting is put back at once.
+    """
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
+    return query
 
 
 def _source(spark: SparkSession, where: str, files_per_batch: int) -> DataFrame:
@@ -55,9 +76,6 @@ def trip_stream(
 ) -> DataFrame:
     """Both layouts as one conformed stream of the ten trip columns."""
     use_utc(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
-        # RocksDB keeps large deduplication state off the JVM heap.
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     parts = [conform_trips(_source(spark, where, files_per_batch)) for where in tables.values()]
     union = parts[0]
     for p in parts[1:]:
@@ -75,15 +93,7 @@ def clean_stream(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def run_clean_stream(clean: DataFrame, sink: str, checkpoint: str) -> None:
     """Append cleaned trips to a Parquet sink until the available input is consumed."""
-    query = (
-        clean.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain(clean.sparkSession, clean.writeStream.format("parquet").option("path", sink), checkpoint)
 
 
 def hourly_state(clean: DataFrame) -> DataFrame:
@@ -114,15 +124,7 @@ def run_hourly_stream(clean: DataFrame, table: str, checkpoint: str) -> None:
             .parquet(f"{table}/version={batch_id}")
         )
 
-    query = (
-        hourly_state(clean)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain(clean.sparkSession, hourly_state(clean).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def current_hourly(spark: SparkSession, table: str) -> DataFrame:
@@ -145,16 +147,8 @@ def run_zone_hourly_stream(clean: DataFrame, changelog: str, checkpoint: str) ->
             "append"
         ).parquet(changelog)
 
-    query = (
-        clean.groupBy(*ZONE_SLOT)
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    counts = clean.groupBy(*ZONE_SLOT).agg(F.count(F.lit(1)).alias("trip_count"))
+    drain(clean.sparkSession, counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def latest_counts(changelog: DataFrame) -> DataFrame:
