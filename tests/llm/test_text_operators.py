@@ -29,6 +29,27 @@ def test_quality_ledger(spark):
     assert ablated["insults"] == (1, 1) and ablated["too_short"][0] == 2
 
 
+def test_abusive_terms_follow_the_labels(spark):
+    # Made-up words stand for insults; "grobi" takes endings.
+    r = random.Random(3)
+    rows, marks = [], []
+    for k in range(240):
+        own, toxic = ("de", "fr")[k % 2], int(k % 12 < 2)
+        words = ["".join(r.choices("abcdeé", k=5)) for _ in range(60)]
+        if toxic:
+            words[7], words[30] = ("Grobi" + r.choice(["an", "en", "us"]), f"grobi{r.choice('abcde')}!") if own == "de" else ("vilé,", "VILÉ")
+        rows.append((k, " ".join(words), own))
+        marks.append((k, toxic))
+    long_text = " ".join(f"word{k}" for k in range(300))
+    rows += [(900, long_text + " stupid", "en"), (901, long_text + " grobian" * 5, "de"), (902, long_text + " grobian" * 5, "fr"), (903, long_text + " vilé" * 5, None)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    terms = quality_rules.abusive_terms(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
+    assert terms == quality_rules.INSULTS | {"de": ("grobi*",), "fr": ("vilé",)}
+    ledger = quality_rules.ledger(quality_rules.measure(docs, terms=terms))
+    failed = {x.doc_id for x in ledger.where("failed_rules & 64 > 0").collect()}
+    assert failed == {k for k, toxic in marks if toxic} | {901, 903}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns; some try to forge the template's markers.
     rows = [

@@ -30,8 +30,9 @@ SHARDS = 40
 
 def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = quality_rules.ledger(quality_rules.measure(docs))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    terms = quality_rules.abusive_terms(docs, read_table(spark, data_dir, "labels"))
+    marked = quality_rules.ledger(quality_rules.measure(docs, terms=terms)).drop("lang")
     base = quality_rules.Policy("base-1", quality_rules.BASE_RULES)
     return marked.withColumns(
         {"base_failed": ~quality_rules.passes(base), "kept": quality_rules.passes(quality_rules.STANDARD)}
