@@ -40,7 +40,14 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack(packing.cut_documents(docs, jobs.tokenizer_file(), with_ids=False).checkpoint())
+    """Token ids of every piece, with its sequence and its offset there. Places are worked out without
+    the ids, which are moved once, to their places."""
+    path = f"{new_work_dir(spark, 'pieces')}/pieces"
+    cut = packing.cut_documents(docs, jobs.tokenizer_file())
+    cut.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    places = packing.pack(pieces.drop("ids")).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").drop("piece")
 
 
 STAGES = [

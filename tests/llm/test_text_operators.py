@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripsift.llm import chat_format, decontamination, maxent, packing, quality_classifier, quality_rules, sharding
 
 SCHEMA = "doc_id long, text string"
@@ -98,6 +99,20 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    texts = ["one two three", "word " * 3000, None, "one two three", "Straße"]
+    docs = spark.createDataFrame([(k % 3, t) for k, t in enumerate(texts)], SCHEMA)
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = collections.Counter()
+    for k, t in enumerate(texts):
+        ids = tokenizer.encode(t or "", add_special_tokens=False).ids + [1]
+        expected.update((k % 3, a, tuple(ids[a : a + 2048])) for a in range(0, len(ids), 2048))
+    assert collections.Counter((r.doc_id, r.start, tuple(r.ids)) for r in packed) == expected
+    taken = [(r.sequence_id, r.offset + i) for r in packed for i in range(r.length)]
+    assert len(set(taken)) == len(taken) and max(at for _, at in taken) < 2048
+
+
 def test_leaks_with_edits(spark):
     r = random.Random(5)
     item = " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(40))
