@@ -68,7 +68,7 @@ def test_components_of_a_chain(spark):
 def test_repeated_lines(spark):
     rows = invented_texts(2) + [(None, "a line without an id stays as it is")]
     got = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
-    seen, expected = [], collections.defaultdict(list)
+    seen, short, expected = [], set(), collections.defaultdict(list)
     for doc, text in rows[:-1]:
         for k, line in enumerate((text or "").split("\n")):
             own = set(WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), line)))
@@ -76,9 +76,21 @@ def test_repeated_lines(spark):
                 if any(len(own & e) >= 0.8 * len(own | e) for e in seen):
                     expected[doc].append(k)
                 seen.append(own)
+            elif len(" ".join(line.split())) >= line_dedup.LEAST_CHARS:
+                exact = re.sub("[A-Z]", lambda m: m[0].lower(), " ".join(line.split()))
+                if exact in short:
+                    expected[doc].append(k)
+                short.add(exact)
     assert {r.doc_id: r.removed_lines for r in got} == dict(expected)
 
 
+def test_copies_of_lines_with_few_words(spark):
+    chinese = "这是一行没有空格的长文本它在两个文档中完全相同"
+    rows = [(1, f"All rights reserved.\n{chinese}\n}}\nman bites a dog"), (2, f"}}\nall rights  reserved.\ndog bites a man\n{chinese}")]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.doc_id, r.removed_lines) for r in got] == [(2, [1, 3])]
+
+
 def test_lines_are_taken_out(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc", "x"), (2, "d\ne", "y"), (3, None, "z")], SCHEMA + ", extra string")
     removed = spark.createDataFrame([(1, [1]), (2, [0, 1])], "doc_id long, removed_lines array<int>")

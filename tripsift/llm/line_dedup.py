@@ -3,7 +3,8 @@
 A line is the set of its words. Two sets with Jaccard similarity of at least ``t`` share a word
 among the rarest ``n - ceil(t * n) + 1`` of each, so only those prefixes are joined. Lengths, the
 word's position in both prefixes and a parity signature rule out most pairs; what is left is
-compared word by word. A line goes if an earlier line matches it.
+compared word by word. A line goes if an earlier line matches it. Lines of few words are too short
+for that; they go if an earlier line has the same words in the same order.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tripsift.llm.text import mixed, runs, signed, slices, text_batch
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
+# Copies of lines with fewer words and fewer characters than this stay: brackets, list marks, "Yes.".
+LEAST_CHARS = 16
 _RARITY = 1 << 16
 _BLOCKS = 16
 # A word of a line's prefix: the line, its size and signature, and the word's place in it.
@@ -32,7 +35,8 @@ PREFIX = np.dtype([("token", "<u8"), ("line", "<u8"), ("bits", "<u8", 4), ("size
 
 @dataclass
 class Lines:
-    """The lines of a batch that have enough distinct words, and their words, rarest first."""
+    """The lines of a batch that can be compared, and their words, rarest first. ``similar`` marks
+    those with enough distinct words to be compared by similarity."""
 
     doc: np.ndarray
     number: np.ndarray
@@ -40,9 +44,15 @@ class Lines:
     first: np.ndarray
     words: np.ndarray
     identity: np.ndarray
+    similar: np.ndarray
 
+    def once(self) -> np.ndarray:
+        """One of each set of equal lines that are compared by similarity."""
+        chosen = np.flatnonzero(self.similar)
+        return chosen[np.unique(self.identity[chosen], return_index=True)[1]]
 
-def _lines(texts: pa.Array, rarity: np.ndarray, least: int) -> Lines:
+
+def _lines(texts: pa.Array, rarity: np.ndarray, least: int, least_chars: int) -> Lines:
     b = text_batch(texts, lower=True)
     feeds = np.flatnonzero(b.data[: int(b.offsets[-1])] == 10)
     feeds_before = np.searchsorted(feeds, b.offsets[:-1])
@@ -50,6 +60,14 @@ def _lines(texts: pa.Array, rarity: np.ndarray, least: int) -> Lines:
     # Numbers lines over the whole batch, so that each line has its own.
     line = np.searchsorted(feeds, b.starts) + word_doc
     h = b.hashes()
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    end = np.append(begin[1:], len(line))
+    chars = np.concatenate([[0], np.cumsum((b.data & 0xC0) != 0x80)])
+    # With one space between words, so that spacing does not matter.
+    word_chars = chars[b.starts + b.lengths] - chars[b.starts]
+    n_chars = (np.add.reduceat(word_chars, begin) if len(h) else word_chars) + end - begin - 1
+    place = runs(np.zeros_like(begin), end - begin).astype(np.uint64)
+    in_order = mixed(np.add.reduceat(mixed(h ^ mixed(place + np.uint64(1))), begin)) if len(h) else h
     # One total order of words for all lines: by rarity level, then by hash.
     rank = rarity[h & np.uint64(_RARITY - 1)].astype(np.uint64) << np.uint64(32) | (h & np.uint64(0xFFFFFFFF))
     if len(line) and line[-1] < 1 << 24:
@@ -62,11 +80,13 @@ def _lines(texts: pa.Array, rarity: np.ndarray, least: int) -> Lines:
     line, h, word_doc = line[new], h[new], word_doc[new]
     first = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(first, len(line)))
-    enough = size >= least
+    similar = size >= least
+    enough = similar | (n_chars >= least_chars)
     identity = mixed(np.add.reduceat(mixed(h), first) + size.astype(np.uint64)) if len(h) else np.zeros(0, np.uint64)
+    identity = np.where(similar, identity, in_order)
     doc = word_doc[first][enough]
     number = line[first][enough] - doc - feeds_before[doc]
-    return Lines(doc, number, size[enough], first[enough], h, identity[enough])
+    return Lines(doc, number, size[enough], first[enough], h, identity[enough], similar[enough])
 
 
 def _count_words(docs: DataFrame, text: str) -> np.ndarray:
@@ -129,13 +149,15 @@ def _suspect_pairs(r: np.ndarray, t: float) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def repeated_lines(
-    docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text",
+    least_chars: int = LEAST_CHARS,
 ) -> DataFrame:
     """Per document with lines to remove: ``key`` and ``removed_lines`` (numbers from 0).
 
     Lines are compared over all documents, in order of (key, line number). A line goes if an
     earlier one has the same words or a Jaccard similarity of at least ``similarity``. A-Z count
-    as a-z. Lines with fewer than ``least_words`` distinct words stay. Documents without a key are
+    as a-z. Lines with fewer than ``least_words`` distinct words go only if an earlier one has the
+    same words in the same order, and from ``least_chars`` characters on. Documents without a key are
     left alone; those that share one count as one document.
     """
     t = similarity
@@ -146,7 +168,7 @@ def repeated_lines(
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lines]]:
         for batch in batches:
             for part in slices(batch, text):
-                yield part, _lines(part.column(text), rarity, least_words)
+                yield part, _lines(part.column(text), rarity, least_words, least_chars)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, x in each(batches):
@@ -156,7 +178,7 @@ def repeated_lines(
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in each(batches):
             # Equal lines of one part send their prefix once.
-            once = np.unique(x.identity, return_index=True)[1]
+            once = x.once()
             size, first = x.size[once], x.first[once]
             length = size - np.ceil(t * size - 1e-9).astype(np.int64) + 1
             r = np.zeros(int(length.sum()), PREFIX)
@@ -199,7 +221,7 @@ def repeated_lines(
 
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, x in each(batches):
-            once = np.unique(x.identity, return_index=True)[1]
+            once = x.once()
             once = once[maybe_in(asked, x.identity[once])]
             size = x.size[once]
             words = np.split(x.words[runs(x.first[once], size)], np.cumsum(size)[:-1]) if len(once) else []
