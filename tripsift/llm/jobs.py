@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripsift.llm import (
     chat_format,
     decontamination,
+    hard_negatives,
     line_dedup,
     maxent,
     packing,
@@ -22,7 +23,9 @@ from tripsift.llm import (
     sharding,
     simhash,
     substrings,
+    toxicity,
 )
+from tripsift.llm import vector_codes as vector_codes_of
 from tripsift.tables import read_table
 
 SHARDS = 40
@@ -144,3 +147,33 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     docs = read_table(spark, data_dir, "documents")
     return substrings.cut_spans(docs, substrings.repeated_spans(docs, keep_first=False), with_text=False)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code, its error, and the summed error of its label."""
+    codes, books = vector_codes_of.compress(read_table(spark, data_dir, "embeddings"), carried=("label",))
+    codes = codes.checkpoint()
+    sums = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(sums, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda e: F.lpad(F.lower(F.hex(e)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding. Every seventh gets another label first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(vectors, anchor=F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A third of the labelled documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
