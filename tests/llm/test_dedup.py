@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 import xxhash
 
 from tripsift.llm import components, line_dedup, simhash, substrings
@@ -65,34 +67,54 @@ def test_components_of_a_chain(spark):
     assert components.connected_components(links.limit(0)).count() == 0
 
 
-def test_repeated_lines(spark):
-    rows = invented_texts(2) + [(None, "a line without an id stays as it is")]
-    got = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
-    seen, short, expected = [], set(), collections.defaultdict(list)
-    for doc, text in rows[:-1]:
+def words_of(line: str) -> set[str]:
+    return set(WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), line)))
+
+
+def lines_to_remove(rows) -> dict[int, list[int]]:
+    """Every line with words, held against all lines before it."""
+    seen, expected = [], collections.defaultdict(list)
+    for doc, text in rows:
         for k, line in enumerate((text or "").split("\n")):
-            own = set(WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), line)))
-            if len(own) >= 5:
+            if own := words_of(line):
                 if any(len(own & e) >= 0.8 * len(own | e) for e in seen):
                     expected[doc].append(k)
                 seen.append(own)
-            elif len(" ".join(line.split())) >= line_dedup.LEAST_CHARS:
-                exact = re.sub("[A-Z]", lambda m: m[0].lower(), " ".join(line.split()))
-                if exact in short:
-                    expected[doc].append(k)
-                short.add(exact)
-    assert {r.doc_id: r.removed_lines for r in got} == dict(expected)
-
-
-def test_copies_of_lines_with_few_words(spark):
-    chinese = "这是一行没有空格的长文本它在两个文档中完全相同"
-    rows = [(1, f"All rights reserved.\n{chinese}\n}}\nman bites a dog"), (2, f"}}\nall rights  reserved.\ndog bites a man\n{chinese}")]
-    got = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert [(r.doc_id, r.removed_lines) for r in got] == [(2, [1, 3])]
+    return dict(expected)
+
+
+@pytest.mark.parametrize("group, common", [(512, 1 << 17), (4, 8)])
+def test_repeated_lines(spark, monkeypatch, group, common):
+    monkeypatch.setattr(line_dedup, "GROUP", group)
+    monkeypatch.setattr(line_dedup, "COMMON", common)
+    rows = invented_texts(2)
+    r = random.Random(5)
+    words = [f"w{k}" for k in range(900)]
+    long = r.sample(words, 700)
+    # Long lines that are near enough, just too far, and as long as the next width of signature.
+    rows += [(100 + k, " ".join(long[:n])) for k, n in enumerate((700, 560, 559, 150, 120, 300, 240, 151))]
+    rows += [(110, "alpha beta gamma delta epsilon"), (111, "alpha beta gamma delta"), (112, "}"), (113, "} \n}")]
+    docs = spark.createDataFrame(rows + [(None, "a line without an id stays as it is")] * 2, SCHEMA)
+    got = {x.doc_id: x.removed_lines for x in line_dedup.repeated_lines(docs).collect()}
+    assert got == lines_to_remove(rows)
+    assert line_dedup.repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_unrelated_long_lines_form_no_group():
+    r = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in r.choice(40_000, 1000, replace=False)) for _ in range(400)]
+    texts += [texts[5] + " more"]
+    x = line_dedup._lines(pa.array(texts))
+    rarity, once = np.zeros(1 << 16, np.uint8), np.ones(1 << 16, np.int64)
+    suspects = 0
+    for width, records, _ in line_dedup._prefixes(x, rarity, once, 0.8):
+        records = records[np.lexsort((records["size"], records["token"]))]
+        suspects += len(set(records["line"][line_dedup._suspects(records, 0.8)].tolist()))
+    assert 2 <= suspects < 10
 
 
 def test_lines_are_taken_out(spark):
-    docs = spark.createDataFrame([(1, "a\nb\nc", "x"), (2, "d\ne", "y"), (3, None, "z")], SCHEMA + ", extra string")
+    docs = spark.createDataFrame([(1, "a\nb\nc", "x"), (2, "d\ne", "y"), (3, None, "z")], SCHEMA + ", removed_lines string")
     removed = spark.createDataFrame([(1, [1]), (2, [0, 1])], "doc_id long, removed_lines array<int>")
     assert sorted(map(tuple, line_dedup.without_lines(docs, removed).collect())) == [(1, "a\nc", "x"), (3, None, "z")]
 
