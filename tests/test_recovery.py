@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripsift.plans import incremental
-from tripsift.plans.clean import clean_trips_from_folder
+from tests.builders import TRIP_DDL, ZONE_DDL, ZONES, trip
+from tripsift.plans.clean import clean_trips_frame, clean_trips_from_folder
 from tripsift.plans.incremental import DatedTripTable, IncrementalCleaner
 from tripsift.schema import CLEAN_TRIP_COLUMNS
 from tripsift.sources.trips import read_trip_tables
@@ -39,6 +40,31 @@ def test_a_failed_manifest_read_is_raised(spark, sf001, scratch, monkeypatch):
         cleaner.run()
 
 
+def test_a_first_delivery_without_valid_trips(spark, scratch):
+    landing, zones = f"{scratch}/landing", f"{scratch}/zones"
+    spark.createDataFrame(ZONES, ZONE_DDL).write.parquet(zones)
+    cleaner = IncrementalCleaner(spark, landing, zones, f"{scratch}/out")
+    delivered = []
+    for distance in (0.0, 2.5, 2.5):
+        spark.createDataFrame([trip(trip_distance=distance)], TRIP_DDL).write.mode("append").parquet(landing)
+        cleaner.run()
+        delivered.append(cleaner.trips().count())
+    assert delivered == [0, 1, 1]
+
+
+def test_reloading_a_delivery_without_trips_changes_nothing(spark, scratch):
+    table = DatedTripTable(spark, f"{scratch}/trips")
+    zones = spark.createDataFrame(ZONES, ZONE_DDL)
+    clean = lambda **changes: clean_trips_frame(spark.createDataFrame([trip(**changes)], TRIP_DDL), zones)
+    table.replace_dates(clean(trip_distance=0.0))
+    assert table.trips().count() == 0
+    table.replace_dates(clean())
+    table.replace_dates(clean(trip_distance=0.0))
+    assert [r.trip_distance for r in table.trips().collect()] == [2.5]
+    table.replace_dates(clean(trip_distance=3.0))
+    assert [r.trip_distance for r in table.trips().collect()] == [3.0]
+
+
 @pytest.mark.parametrize("stopped_at", ["keys", "hourly_parts", "manifest"])
 def test_a_stopped_batch_is_done_again(spark, sf001, scratch, monkeypatch, stopped_at):
     landing = f"{scratch}/landing"

@@ -36,6 +36,13 @@ from tripsift.sources.zones import read_zone_lookup
 
 BATCH = "batch_id"
 FILES_PER_DATE = 8
+CLEAN_TRIP_DDL = (
+    "VendorID bigint, passenger_count bigint, trip_distance double, PULocationID bigint, "
+    "DOLocationID bigint, payment_type bigint, fare_amount double, total_amount double, "
+    "pickup_date string, pickup_hour bigint, pickup_dow bigint, duration_sec bigint, "
+    "pickup_borough string, pickup_zone string, dropoff_borough string, "
+    "dropoff_zone string, avg_speed_mph double"
+)
 # A missing folder, or one left by a stop before its first file was committed.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -80,18 +87,9 @@ class IncrementalCleaner:
         last, _ = self.committed()
         trips = self._read_optional(TRIPS_FOLDER)
         if trips is None or last == 0:
-            return self.spark.createDataFrame([], self._clean_schema())
+            return self.spark.createDataFrame([], CLEAN_TRIP_DDL)
         return trips.where(F.col(BATCH) <= last).select(*CLEAN_TRIP_COLUMNS)
 
-    def _clean_schema(self) -> str:
-        return (
-            "VendorID bigint, passenger_count bigint, trip_distance double, PULocationID bigint, "
-            "DOLocationID bigint, payment_type bigint, fare_amount double, total_amount double, "
-            "pickup_date string, pickup_hour bigint, pickup_dow bigint, duration_sec bigint, "
-            "pickup_borough string, pickup_zone string, dropoff_borough string, "
-            "dropoff_zone string, avg_speed_mph double"
-        )
-
     def run(self) -> BatchResult:
         """Process the files not yet committed as one batch, then refresh the hourly table."""
         use_utc(self.spark)
@@ -129,9 +127,9 @@ class IncrementalCleaner:
 
     def _unseen(self, conformed: DataFrame, last: int) -> DataFrame:
         """Complete new rows not equal to a row accepted by a batch up to ``last``."""
-        if last == 0:
+        keys = self._read_optional("keys") if last else None
+        if keys is None:  # No trip was accepted so far.
             return conformed
-        keys = self.spark.read.parquet(self._path("keys"))
         dates = [
             r[0]
             for r in conformed.select(pickup_date(F.col(PICKUP))).distinct().collect()
@@ -180,7 +178,10 @@ class DatedTripTable:
         return dates.where(F.col("version") == latest)
 
     def trips(self) -> DataFrame:
-        dates = self._dates().select("pickup_date", F.col("data_version").alias("version"))
+        dates = self._dates()
+        if dates is None:
+            return self.spark.createDataFrame([], CLEAN_TRIP_DDL)
+        dates = dates.select("pickup_date", F.col("data_version").alias("version"))
         data = self.spark.read.parquet(f"{self.root}/data").withColumn("pickup_date", F.col("pickup_date").cast("string"))
         return data.join(F.broadcast(dates), ["pickup_date", "version"]).select(*CLEAN_TRIP_COLUMNS)
 
@@ -192,7 +193,12 @@ class DatedTripTable:
         # A few files per date, however many tasks there are.
         part = F.pmod(F.xxhash64(*CLEAN_TRIP_COLUMNS), F.lit(FILES_PER_DATE))
         overwrite_parquet(delivery.select(*CLEAN_TRIP_COLUMNS).repartition("pickup_date", part), path, ["pickup_date"])
-        written = self.spark.read.parquet(path).select(F.col("pickup_date").cast("string")).distinct()
+        try:
+            written = self.spark.read.parquet(path).select(F.col("pickup_date").cast("string")).distinct()
+        except AnalysisException as error:
+            if error.getCondition() in NOTHING_WRITTEN:  # The delivery held no valid trip.
+                return
+            raise
         dates = written.withColumn("data_version", F.lit(version))
         if before is not None:
             kept = before.select("pickup_date", "data_version").join(written, "pickup_date", "left_anti")
