@@ -10,7 +10,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TRIP_TABLES = ["taxi_trips", "taxi_trips_legacy", "taxi_zones", "resource_log", "run_log"]
+TRIP_TABLES = ["taxi_trips", "taxi_trips_legacy", "taxi_zones", "resource_log", "run_log", "trip_feed_1", "trip_feed_2", "trip_feed_3"]
 
 
 @pytest.fixture(scope="session")

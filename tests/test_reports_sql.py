@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import duck
 from tests.frames import assert_same_rows
 from tripsift import jobs
-from tripsift.plans import cleaning_sql, reports_sql, resources_sql
+from tripsift.plans import cleaning_sql, movements_sql, reports_sql, resources_sql
 
 CASES = [
     ("clean_trips", cleaning_sql.CLEAN_TRIPS_SQL),
@@ -36,6 +36,10 @@ CASES = [
     ("resource_minute_profile", resources_sql.RESOURCE_MINUTE_PROFILE_SQL),
     ("peak_resource_usage", resources_sql.PEAK_RESOURCE_USAGE_SQL),
     ("run_speedup", resources_sql.RUN_SPEEDUP_SQL),
+    ("next_pickup_wait", movements_sql.NEXT_PICKUP_WAIT_SQL),
+    ("fleet_in_use", movements_sql.FLEET_IN_USE_SQL),
+    ("zone_busy_spells", movements_sql.ZONE_BUSY_SPELLS_SQL),
+    ("revenue_close_stream", movements_sql.REVENUE_CLOSE_SQL),
 ]
 
 

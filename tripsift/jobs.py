@@ -9,8 +9,10 @@ return the written result read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripsift.operators import batches as _batches
 from tripsift.operators import reconcile as _reconcile
@@ -22,6 +24,7 @@ from tripsift.plans import hooks as _hooks
 from tripsift.plans import charges as _charges
 from tripsift.plans import incremental as _incremental
 from tripsift.plans import models as _models
+from tripsift.plans import movements as _movements
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
@@ -45,6 +48,35 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charges.refund_matching(read_trip_tables(spark, TripInputs.in_folder(data_dir, TRIP_FEEDS).trips))
 
 
+def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid trip, the next pickup in the zone where it ended."""
+    return _movements.next_pickups(_stages.possible_trips(_conformed(spark, data_dir)))
+
+
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way at once on each date: the peak, its start and the mean."""
+    return _movements.fleet_in_use(_stages.possible_trips(_conformed(spark, data_dir)))
+
+
+def zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a zone's pickups are at most ten minutes apart."""
+    return _movements.busy_spells(_stages.possible_trips(_conformed(spark, data_dir)))
+
+
+def revenue_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per pickup date from the streamed trip feed, closed thirty days after the date. The
+    feed's files arrive one by one; the stream is started again for each."""
+    from tripsift.streaming import revenue
+
+    output = new_work_dir(spark, "revenue")
+    files = [f"{t}.parquet" for t in TRIP_FEEDS]
+    for n in range(1, len(files) + 1):
+        revenue.run_revenue_stream(spark, data_dir.rstrip("/"), files[:n], output)
+    feed = [read_table(spark, data_dir, t).select(revenue.DELIVERED) for t in TRIP_FEEDS]
+    clock = reduce(DataFrame.union, feed).agg(F.max(revenue.DELIVERED)).first()[0]
+    return revenue.revenue_by_date(spark.read.parquet(f"{output}/changes"), clock)
+
+
 def charge_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much total charges differ from the sum of their parts."""
     tables = {t: read_table(spark, data_dir, t) for t in TRIP_TABLES}
