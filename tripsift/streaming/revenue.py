@@ -36,11 +36,11 @@ SUMS = "pickup_date string, bucket int, version long, closed boolean, trip_count
 
 
 def feed_stream(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
-    """The named files of a folder as one stream of conformed trips with their time of delivery.
+    """The named files (or folders of files) in a folder as one stream of conformed trips with their time of delivery.
     Files may be added to the names when a query is started again."""
     use_utc(spark)
     schema = spark.read.parquet(f"{folder}/{files[0]}").schema
-    raw = spark.readStream.schema(schema).option("pathGlobFilter", "{" + ",".join(files) + "}").parquet(folder)
+    raw = spark.readStream.schema(schema).parquet(f"{folder}/{{{','.join(files)}}}")
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
     return raw.select(F.col(DELIVERED).cast("timestamp"), *[conform_column(c, types[c], t) for c, t in TRIP_COLUMNS.items()])
 
