@@ -40,6 +40,7 @@ CASES = [
     ("fleet_in_use", movements_sql.FLEET_IN_USE_SQL),
     ("zone_busy_spells", movements_sql.ZONE_BUSY_SPELLS_SQL),
     ("revenue_close_stream", movements_sql.REVENUE_CLOSE_SQL),
+    ("trip_history", movements_sql.TRIP_HISTORY_SQL),
 ]
 
 

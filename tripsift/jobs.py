@@ -20,9 +20,11 @@ from tripsift.plans import audit as _audit
 from tripsift.plans import benchmark as _benchmark
 from tripsift.plans import clean as _clean
 from tripsift.plans import compare as _compare
+from tripsift.plans import history as _history
 from tripsift.plans import hooks as _hooks
 from tripsift.plans import charges as _charges
 from tripsift.plans import incremental as _incremental
+from tripsift.plans import lateness as _lateness
 from tripsift.plans import models as _models
 from tripsift.plans import movements as _movements
 from tripsift.plans import reports as _reports
@@ -34,7 +36,7 @@ from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS, QUARANTINE_FOLDE
 from tripsift.session import new_work_dir, use_utc
 from tripsift.sources.sinks import overwrite_parquet
 from tripsift.sources.trips import read_trip_tables
-from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table
+from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table, table_path
 
 
 log = logging.getLogger(__name__)
@@ -69,14 +71,33 @@ def revenue_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripsift.streaming import revenue
 
     output = new_work_dir(spark, "revenue")
-    files = [f"{t}.parquet" for t in TRIP_FEEDS]
+    files = [table_path(data_dir, t).rsplit("/", 1)[1] for t in TRIP_FEEDS]
     for n in range(1, len(files) + 1):
         revenue.run_revenue_stream(spark, data_dir.rstrip("/"), files[:n], output)
-    feed = [read_table(spark, data_dir, t).select(revenue.DELIVERED) for t in TRIP_FEEDS]
-    clock = reduce(DataFrame.union, feed).agg(F.max(revenue.DELIVERED)).first()[0]
+    clock = _feed(spark, data_dir).agg(F.max(revenue.DELIVERED)).first()[0]
     return revenue.revenue_by_date(spark.read.parquet(f"{output}/changes"), clock)
 
 
+def _feed(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = TRIP_FEEDS) -> DataFrame:
+    use_utc(spark)
+    return reduce(DataFrame.unionByName, [_history.conformed_feed(read_table(spark, data_dir, t)) for t in tables])
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip of the feed with each status it has had, from a history that each delivery is added to."""
+    history = _history.TripHistory(spark, f"{new_work_dir(spark, 'history')}/facts")
+    for table in TRIP_FEEDS:
+        history.add(_feed(spark, data_dir, (table,)))
+    return history.statuses()
+
+
+def final_trip_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted final trip counts of the seven days before each day of February and March."""
+    forecast = _lateness.final_counts(_history.first_deliveries(_feed(spark, data_dir)), "2024-02-01", PERIOD[1]).checkpoint()
+    log.info("squared errors: %s", _lateness.squared_errors(forecast).first().asDict())
+    return forecast
+
+
 def charge_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and by how much total charges differ from the sum of their parts."""
     tables = {t: read_table(spark, data_dir, t) for t in TRIP_TABLES}

@@ -29,6 +29,13 @@ def refund_matching(trips: DataFrame) -> DataFrame:
     return refunds.select(*CONFORMED, F.coalesce("found", F.lit(False)).alias("trip_found"))
 
 
+def refunds_as_trips(rows: DataFrame) -> DataFrame:
+    """Add ``refund`` and turn each refund into the trip that it reverses."""
+    # Adding zero makes -0.0 equal to 0.0.
+    turned = {c: F.when(F.col("refund"), -F.col(c)).otherwise(F.col(c)) + F.lit(0.0) for c in AMOUNTS}
+    return rows.withColumn("refund", F.col("total_amount") < 0).withColumns(turned)
+
+
 def _cents(column: str) -> Column:
     return F.round(F.col(column) * 100).try_cast("bigint")
 

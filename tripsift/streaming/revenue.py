@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripsift.functions.time import pickup_date
 from tripsift.operators.cleaning import drop_null_nan, valid_trips
+from tripsift.plans.charges import refunds_as_trips
 from tripsift.schema import CONFORMED, PICKUP, TRIP_COLUMNS
 from tripsift.session import ship_by_value, use_utc
 from tripsift.sources.trips import conform_column
@@ -29,7 +30,6 @@ from tripsift.streaming.trips import drain
 DELIVERED = "delivered_at"
 OPEN_DAYS = 30
 BUCKETS = 8
-AMOUNTS = ("fare_amount", "total_amount")
 # A trip or its refund, or both, by a hash of all columns.
 KNOWN = np.dtype([("trip", "<i8"), ("total", "<f8"), ("charged", "?"), ("refunded", "?")])
 SUMS = "pickup_date string, bucket int, version long, closed boolean, trip_count long, refunded_trips long, net_revenue double"
@@ -97,10 +97,7 @@ def revenue_changes(feed: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     ship_by_value(_update)
     # Deliveries of one moment may come in several batches, hence the second.
     rows = _dated(drop_null_nan(feed.withWatermark(DELIVERED, "1 second"))).where(F.col(DELIVERED) < F.col("closes"))
-    # A refund is turned into the trip that it reverses. Adding zero makes -0.0 equal to 0.0.
-    refund = F.col("total_amount") < 0
-    turned = {c: F.when(F.col("refund"), -F.col(c)).otherwise(F.col(c)) + F.lit(0.0) for c in AMOUNTS}
-    trips = valid_trips(rows.withColumn("refund", refund).withColumns(turned)).withColumn("trip", F.xxhash64(*CONFORMED))
+    trips = valid_trips(refunds_as_trips(rows)).withColumn("trip", F.xxhash64(*CONFORMED))
     bucket = F.pmod(F.col("trip"), F.lit(buckets)).cast("int")
     slim = trips.select(DELIVERED, "pickup_date", bucket.alias("bucket"), F.unix_millis("closes").alias("closes"), "trip", "total_amount", "refund")
     return slim.groupBy("pickup_date", "bucket").applyInPandasWithState(
