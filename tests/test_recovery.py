@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripsift.plans import incremental
 from tests.builders import TRIP_DDL, ZONE_DDL, ZONES, trip
-from tripsift.plans.clean import clean_trips_frame, clean_trips_from_folder
+from tripsift.plans.clean import clean_trips_frame, clean_trips_from_folder, run_clean_job
 from tripsift.plans.incremental import DatedTripTable, IncrementalCleaner
 from tripsift.schema import CLEAN_TRIP_COLUMNS
 from tripsift.sources.trips import read_trip_tables
@@ -40,6 +40,15 @@ def test_a_failed_manifest_read_is_raised(spark, sf001, scratch, monkeypatch):
         cleaner.run()
 
 
+def test_rejected_trips_lie_beside_the_trips(spark, scratch):
+    spark.createDataFrame([trip(), trip(), trip(trip_distance=0.0)], TRIP_DDL).write.parquet(f"{scratch}/in")
+    spark.createDataFrame(ZONES, ZONE_DDL).write.parquet(f"{scratch}/zones")
+    run = run_clean_job(spark, f"{scratch}/in", f"{scratch}/zones", f"{scratch}/out", quarantine=True)
+    assert (run.rows, sorted(os.listdir(run.output_root))) == (1, ["avg_speed_per_hour", "rejected_trips", "trips"])
+    rejected = spark.read.parquet(f"{scratch}/out/rejected_trips").collect()
+    assert sorted(r.trip_distance for r in rejected) == [0.0, 2.5]
+
+
 def test_a_first_delivery_without_valid_trips(spark, scratch):
     landing, zones = f"{scratch}/landing", f"{scratch}/zones"
     spark.createDataFrame(ZONES, ZONE_DDL).write.parquet(zones)

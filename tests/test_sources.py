@@ -11,6 +11,7 @@ from tripsift.sources.trips import (
     MissingTripFiles,
     list_parquet_files,
     read_trip_folder,
+    trip_file_groups,
 )
 from tripsift.sources.zones import read_zone_lookup
 
@@ -38,6 +39,26 @@ def test_files_with_drifting_types(spark, scratch):
     assert len(list_parquet_files(spark, folder)) == 3
 
 
+def test_schema_jobs_do_not_grow_with_files(spark, scratch):
+    base = spark.createDataFrame([trip()], TRIP_DDL)
+    layouts = [base, base.withColumn("VendorID", F.col("VendorID").cast("int"))]
+
+    def jobs_for(copies: int) -> int:
+        folder = f"{scratch}/{copies}"
+        for layout in layouts:
+            layout.unionAll(layout).repartition(1).write.mode("append").parquet(folder)
+            for _ in range(copies - 1):
+                layout.coalesce(1).write.mode("append").parquet(folder)
+        files = list_parquet_files(spark, folder)
+        spark.sparkContext.setJobGroup(folder, "schemas")
+        groups = trip_file_groups(spark, files)
+        spark.sparkContext.setJobGroup("other", "")
+        assert len(files) == 2 * copies and sorted(map(len, groups.values())) == [copies, copies]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    assert jobs_for(1) == jobs_for(6) <= 2
+
+
 def test_empty_folder_names_the_folder(spark, scratch):
     empty = f"{scratch}/empty"
     os.makedirs(empty)

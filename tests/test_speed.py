@@ -2,11 +2,13 @@
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripsift.functions.speed import fixed_to_speed, guarded_speed, guarded_speed_e4, native_speed
+from tripsift.plans.benchmark import speed_sum_benchmark
 from tripsift.plans.udf_speed import python_speed
 
 
@@ -80,3 +82,17 @@ def test_fixed_point_round_trip(spark):
     for r in rows:
         assert r.v == r.k / 10000.0
         assert math.isclose(r.v * 10000, r.k)
+
+
+def test_speed_sum_calls_user_code_once_a_row(spark):
+    rows = [(2.0, 600), (2.0, 600), (30.0, 3600), (90.0, 600), (0.5, 60)]
+    calls = spark.sparkContext.accumulator(0)
+
+    def half_speed(distance, duration_sec):
+        calls.add(1)
+        return None if distance > 50 else distance / duration_sec * 1800
+
+    sums = speed_sum_benchmark(spark.createDataFrame(rows, "trip_distance double, duration_sec bigint"), half_speed)
+    assert calls.value == len(rows) == sums.trip_rows
+    assert sums.guarded_sum == pytest.approx(6 + 6 + 15 + 15)
+    assert sums.native_sum == pytest.approx(12 + 12 + 30 + 540 + 30)

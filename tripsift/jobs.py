@@ -34,7 +34,6 @@ from tripsift.plans import stages as _stages
 from tripsift.plans import udf_speed as _udf_speed
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS, QUARANTINE_FOLDER
 from tripsift.session import new_work_dir, use_utc
-from tripsift.sources.sinks import overwrite_parquet
 from tripsift.sources.trips import read_trip_tables
 from tripsift.tables import RESOURCE_LOG, RUN_LOG, TRIP_TABLES, TripInputs, read_table, table_path
 
@@ -174,10 +173,10 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected conformed row with the first rule it fails, written to a quarantine table."""
-    path = f"{new_work_dir(spark, 'quarantine')}/{QUARANTINE_FOLDER}"
-    overwrite_parquet(_audit.rejected_trips(_ledger(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """Every rejected conformed row with the first rule it fails, from the quarantine table that the
+    cleaning job writes beside the trips."""
+    run = _clean.run_clean_job_in_folder(spark, data_dir, quarantine=True)
+    return spark.read.parquet(f"{run.output_root}/{QUARANTINE_FOLDER}")
 
 
 def rejection_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

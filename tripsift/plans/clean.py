@@ -29,7 +29,8 @@ from tripsift.operators.cleaning import (
     with_time_features,
 )
 from tripsift.operators.enrich import enrich_zones
-from tripsift.schema import CLEAN_TRIP_COLUMNS, CONFORMED, HOURLY_FOLDER, TRIPS_FOLDER
+from tripsift.plans.audit import rejected_trips, trip_ledger
+from tripsift.schema import CLEAN_TRIP_COLUMNS, CONFORMED, HOURLY_FOLDER, QUARANTINE_FOLDER, TRIPS_FOLDER
 from tripsift.session import new_work_dir, use_utc
 from tripsift.sources.sinks import overwrite_parquet, read_back
 from tripsift.sources.trips import SOURCE_TABLE, read_trip_folder, read_trip_tables
@@ -118,6 +119,7 @@ def run_clean_job(
     output_root: str,
     speed_step: SpeedStep = with_guarded_speed,
     batch_step: BatchStep | None = None,
+    quarantine: bool = False,
 ) -> CleanRun:
     """Run the cleaning job end to end.
 
@@ -125,7 +127,9 @@ def run_clean_job(
     ``output_root`` (replacing a previous run's), reads it back, writes
     ``avg_speed_per_hour/`` from it, and reports the number of trip rows written. A trip
     folder without Parquet files fails with an error naming the folder. ``batch_step`` is user
-    code for batches of the conformed columns, run before incomplete rows are dropped.
+    code for batches of the conformed columns, run before incomplete rows are dropped. With
+    ``quarantine``, ``rejected_trips/`` beside the trips holds every rejected row and the first rule
+    it fails.
     """
     use_utc(spark)
     if isinstance(inputs, str):
@@ -141,6 +145,8 @@ def run_clean_job(
     root = output_root.rstrip("/")
     trips_path, hourly_path = f"{root}/{TRIPS_FOLDER}", f"{root}/{HOURLY_FOLDER}"
     overwrite_parquet(clean_trips_frame(conformed, zones, speed_step), trips_path)
+    if quarantine:
+        overwrite_parquet(rejected_trips(trip_ledger(conformed, zones)), f"{root}/{QUARANTINE_FOLDER}")
     written = read_back(spark, trips_path, CLEAN_TRIP_COLUMNS)
     overwrite_parquet(hourly_avg_speed(written), hourly_path)
     rows = read_back(spark, trips_path).count()
@@ -152,10 +158,11 @@ def run_clean_job_in_folder(
     data_dir: str,
     speed_step: SpeedStep = with_guarded_speed,
     batch_step: BatchStep | None = None,
+    quarantine: bool = False,
 ) -> CleanRun:
     """Run the cleaning job on the trip tables of ``data_dir`` into a fresh work folder."""
     inputs = TripInputs.in_folder(data_dir)
-    return run_clean_job(spark, inputs, None, new_work_dir(spark, "clean"), speed_step, batch_step)
+    return run_clean_job(spark, inputs, None, new_work_dir(spark, "clean"), speed_step, batch_step, quarantine)
 
 
 def clean_trips_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,24 +61,37 @@ def _bare_path(path: str) -> str:
     return posixpath.normpath(urlparse(path).path or path)
 
 
-def _physical_types(spark: SparkSession, path: str) -> tuple[str, tuple[tuple[str, str], ...]]:
-    schema = spark.read.parquet(path).schema
-    by_name = {f.name: f.dataType for f in schema.fields}
-    missing = [c for c in TRIP_COLUMNS if c not in by_name]
+def _footer_types(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The stored types of the ten trip columns, as the file's footer states them. Only the footer is
+    read, through Parquet's own reader, without a Spark job."""
+    java = spark.sparkContext._jvm
+    where = java.org.apache.hadoop.fs.Path(path)
+    source = java.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(where, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = java.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        schema = reader.getFooter().getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    missing = [c for c in TRIP_COLUMNS if not schema.containsField(c)]
     if missing:
         raise MissingTripColumn(f"trip file {path} lacks declared column(s) {', '.join(missing)}")
-    return path, tuple((c, by_name[c].simpleString()) for c in TRIP_COLUMNS)
+    return tuple(schema.getType(schema.getFieldIndex(c)).toString() for c in TRIP_COLUMNS)
 
 
 def trip_file_groups(
     spark: SparkSession, paths: Sequence[str]
 ) -> dict[tuple[tuple[str, str], ...], list[str]]:
-    """Group files by the physical types of the ten trip columns (footers only)."""
+    """Group files by the physical types of the ten trip columns. Spark reads one schema per layout,
+    however many files there are."""
     with ThreadPoolExecutor(max_workers=min(16, max(1, len(paths)))) as pool:
-        typed = list(pool.map(lambda p: _physical_types(spark, p), paths))
+        footers = list(pool.map(lambda p: _footer_types(spark, p), paths))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path, types in zip(paths, footers):
+        layouts.setdefault(types, []).append(path)
     groups: dict[tuple[tuple[str, str], ...], list[str]] = {}
-    for path, key in typed:
-        groups.setdefault(key, []).append(path)
+    for files in layouts.values():
+        schema = spark.read.parquet(files[0]).schema
+        groups.setdefault(tuple((c, schema[c].dataType.simpleString()) for c in TRIP_COLUMNS), []).extend(files)
     return groups
 
 
