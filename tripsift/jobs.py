@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripsift.operators import batches as _batches
 from tripsift.operators import reconcile as _reconcile
+from tripsift.operators.cleaning import with_time_features
 from tripsift.plans import audit as _audit
 from tripsift.plans import benchmark as _benchmark
 from tripsift.plans import clean as _clean
@@ -27,11 +28,13 @@ from tripsift.plans import incremental as _incremental
 from tripsift.plans import lateness as _lateness
 from tripsift.plans import models as _models
 from tripsift.plans import movements as _movements
+from tripsift.plans import release as _release
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
 from tripsift.plans import runs as _runs
 from tripsift.plans import stages as _stages
 from tripsift.plans import udf_speed as _udf_speed
+from tripsift.plans import zone_demand as _zone_demand
 from tripsift.schema import CLEAN_TRIP_COLUMNS, HOURLY_COLUMNS, QUARANTINE_FOLDER
 from tripsift.session import new_work_dir, use_utc
 from tripsift.sources.trips import read_trip_tables
@@ -64,6 +67,29 @@ def zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _movements.busy_spells(_stages.possible_trips(_conformed(spark, data_dir)))
 
 
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest way between any two zones by typical trips, changes included."""
+    return _zone_demand.travel_times(_trips(spark, data_dir))
+
+
+def zone_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of dates in which a zone's level of demand stayed the same."""
+    return _zone_demand.demand_shifts(_trips(spark, data_dir), *PERIOD)
+
+
+def trip_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest column sets that identify a trip."""
+    return _release.trip_key_columns(dedup_trips(spark, data_dir))
+
+
+def public_trip_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in groups of at least ten, for publication."""
+    trips = with_time_features(_stages.possible_trips(_conformed(spark, data_dir)))
+    published, withheld = _release.public_groups(trips)
+    log.info("%d trips withheld", withheld.first()[0])
+    return published
+
+
 def revenue_close_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per pickup date from the streamed trip feed, closed thirty days after the date. The
     feed's files arrive one by one; the stream is started again for each."""
