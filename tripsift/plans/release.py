@@ -42,38 +42,43 @@ def public_groups(trips: DataFrame, least: int = LEAST_TRIPS) -> tuple[DataFrame
     return published, left.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("withheld"))
 
 
-def _repeated(rows: DataFrame, sets: list[frozenset[str]]) -> set[frozenset[str]]:
-    """The column sets in which two rows are equal, from one job. Rows are compared by 128 bits."""
+def _differences(rows: DataFrame, sets: list[frozenset[str]]) -> set[tuple[int, frozenset[str]]]:
+    """For rows that are equal in all columns of a set: the set's number, and the columns in which they
+    aren't. One job answers for all sets. Rows are compared by 128 bits."""
     value = {c: F.col(c) + F.lit(0.0) if c in DOUBLE_COLUMNS else F.col(c) for c in rows.columns}
     hashes = [
-        F.struct(F.lit(i).alias("set"), F.xxhash64(*own).alias("a"), F.xxhash64(F.lit(1), *own).alias("b"))
+        F.struct(F.lit(i), F.xxhash64(*own), F.xxhash64(F.lit(1), *own))
         for i, own in enumerate([value[c] for c in rows.columns if c in s] for s in sets)
     ]
-    twice = rows.select(F.explode(F.array(*hashes)).alias("h")).groupBy("h").count().where("count > 1")
-    return {sets[r[0]] for r in twice.select("h.set").distinct().collect()}
+    differing = sum((F.when(F.min(c) != F.max(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(rows.columns)), F.lit(0))
+    groups = rows.select("*", F.inline(F.array(*hashes)).alias("tried_set", "hash_1", "hash_2")).groupBy("tried_set", "hash_1", "hash_2")
+    found = groups.agg(F.count("*").alias("n"), differing.alias("differing")).where("n > 1").select("tried_set", "differing").distinct()
+    return {(i, frozenset(c for k, c in enumerate(rows.columns) if bits >> k & 1)) for i, bits in found.collect()}
 
 
-def minimal_keys(rows: DataFrame) -> list[frozenset[str]]:
-    """All smallest column sets in which no two of the distinct ``rows`` are equal.
+def minimal_keys(rows: DataFrame) -> set[frozenset[str]]:
+    """All smallest column sets in which no two of the distinct ``rows`` are equal. No value is null.
 
-    A column without which rows repeat is in every key. Starting from those, sets grow by one column
-    at a time; a set that holds a known key is never tried.
+    A key has a column in which any two rows differ. The smallest sets that fit all differences seen so
+    far are tried; rows that are equal in one of them show a difference that it lacks. When none
+    fails any more, these sets are the keys.
     """
     columns = rows.columns
-    without = {c: frozenset(columns) - {c} for c in columns} if len(columns) > 1 else {}
-    repeated = _repeated(rows, list(without.values())) if without else set()
-    needed = frozenset(c for c, rest in without.items() if rest in repeated)
-    free = [c for c in columns if c not in needed]
-    keys: list[frozenset[str]] = []
-    for more in range(len(free) + 1):
-        sets = [needed | set(added) for added in combinations(free, more) if needed or added]
-        sets = [s for s in sets if not any(k <= s for k in keys)]
-        if sets:
-            found = _repeated(rows, sets)
-            keys += [s for s in sets if s not in found]
-        elif more:
-            break
-    return keys
+    subsets = [frozenset(s) for k in range(1, len(columns) + 1) for s in combinations(columns, k)]
+    keys: set[frozenset[str]] = set()
+    differences: set[frozenset[str]] = set()
+    while True:
+        fitting: list[frozenset[str]] = []
+        for s in subsets:  # Small ones come first.
+            if not any(k <= s for k in fitting) and all(s & d for d in differences):
+                fitting.append(s)
+        untried = [s for s in fitting if s not in keys]
+        if not untried:
+            return set(fitting)
+        found = _differences(rows, untried)
+        failed = {i for i, _ in found}
+        keys |= {s for i, s in enumerate(untried) if i not in failed}
+        differences |= {d for _, d in found}
 
 
 def trip_key_columns(distinct: DataFrame) -> DataFrame:

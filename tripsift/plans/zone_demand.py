@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripsift.session import ship_by_value
 
 LEAST_TRIPS = 5
+# More than the links of any chain.
+WAY = 1 << 20
 SHORTEST_SPAN = 14
 # What a span costs, in units of the usual variance between weeks.
 SPAN_COST = 30
@@ -20,26 +22,25 @@ SPAN_COST = 30
 def travel_times(trips: DataFrame, least: int = LEAST_TRIPS) -> DataFrame:
     """The fastest chain of typical trips between any two zones that are connected.
 
-    Chains are joined end to end until none gets faster, so each step doubles their length. The
+    Chains that have just got faster are extended by one link at a time, until none gets faster. The
     tables have one row per pair of zones at most, however many trips there are.
     """
     # The median keeps one count per duration, and a trip lasts six hours at most.
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_sec)").cast("bigint")
     pairs = trips.where("PULocationID <> DOLocationID").groupBy(F.col("PULocationID").alias("from_id"), F.col("DOLocationID").alias("to_id"))
     links = pairs.agg(F.count("*").alias("trips"), median.alias("direct_sec")).where(F.col("trips") >= least).drop("trips").checkpoint()
-    best = links.select("from_id", "to_id", F.struct(F.col("direct_sec").alias("sec"), F.lit(1).alias("links")).alias("way"))
-    before = None
-    while True:
-        state = best.agg(F.count("*"), F.sum("way.sec"), F.sum("way.links")).first()
-        if state == before:
-            break
-        before = state
-        onward = best.select(F.col("from_id").alias("via"), F.col("to_id").alias("end"), F.col("way").alias("rest"))
-        both = F.struct((F.col("way.sec") + F.col("rest.sec")).alias("sec"), (F.col("way.links") + F.col("rest.links")).alias("links"))
-        longer = best.join(onward, (F.col("to_id") == F.col("via")) & (F.col("from_id") != F.col("end"))).select("from_id", F.col("end").alias("to_id"), both.alias("way"))
-        best = best.union(longer).groupBy("from_id", "to_id").agg(F.min("way").alias("way")).checkpoint()
+    # Seconds and number of links in one number, so that the faster chain is less, then the shorter one.
+    best = links.select("from_id", "to_id", (F.col("direct_sec") * WAY + 1).alias("way"))
+    steps = best.toDF("via", "end", "step")
+    faster = best
+    while not faster.isEmpty():
+        longer = faster.join(steps, (F.col("to_id") == F.col("via")) & (F.col("from_id") != F.col("end")))
+        extended = longer.groupBy("from_id", F.col("end").alias("to_id")).agg(F.min(F.col("way") + F.col("step")).alias("new"))
+        improved = extended.join(best, ["from_id", "to_id"], "left").where("way IS NULL OR new < way")
+        faster = improved.select("from_id", "to_id", F.col("new").alias("way")).checkpoint()
+        best = best.union(faster).groupBy("from_id", "to_id").agg(F.min("way").alias("way")).checkpoint()
     return best.join(links, ["from_id", "to_id"], "left").select(
-        "from_id", "to_id", "direct_sec", F.col("way.sec").alias("fastest_sec"), F.col("way.links").cast("int").alias("links")
+        "from_id", "to_id", "direct_sec", F.floor(F.col("way") / WAY).cast("bigint").alias("fastest_sec"), (F.col("way") % WAY).cast("int").alias("links")
     )
 
 
