@@ -51,6 +51,12 @@ def test_abusive_terms_follow_the_labels(spark):
     assert failed == {k for k, toxic in marks if toxic} | {901, 903}
 
 
+def test_a_long_word_has_few_beginnings():
+    text = "x" * 1_000_000
+    parts = quality_rules._word_parts(text)
+    assert text in parts and sum(map(len, parts)) < len(text) + 1000
+
+
 def test_chat_round_trip(spark):
     # Made-up turns; some try to forge the template's markers.
     rows = [

@@ -29,7 +29,7 @@ INSULTS: Terms = {
     "en": ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 }
 LETTER = r"[^\W\d_]"
-LEAST_BEGINNING = 4
+LEAST_BEGINNING, LONGEST_BEGINNING = 4, 24
 # Text whose word beginnings are counted at once.
 PART_BYTES = 1 << 20
 
@@ -87,9 +87,9 @@ def _per_text(batch_ids: np.ndarray, n: int) -> np.ndarray:
 
 
 def _word_parts(text: str) -> set[str]:
-    """The words of a text and, each with a * behind it, their beginnings."""
+    """The words of a text and, each with a * behind it, their beginnings up to ``LONGEST_BEGINNING``."""
     words = set(re.findall(LETTER + "+", text))
-    return words | {w[:k] + "*" for w in words for k in range(LEAST_BEGINNING, len(w) + 1)}
+    return words | {w[:k] + "*" for w in words for k in range(LEAST_BEGINNING, min(len(w), LONGEST_BEGINNING) + 1)}
 
 
 def _fewest(common: dict[str, int]) -> list[str]:
