@@ -28,8 +28,7 @@ def test_incremental_resumes_after_a_stop(spark, sf001, scratch):
         "append").parquet(landing)
     legacy.coalesce(1).write.mode("append").parquet(landing)
     legacy.coalesce(1).write.mode("append").parquet(landing)  # a second copy of a delivery
-    # A stop after batch 2 wrote its trips but before its manifest: simulate by running
-    # batch 2 twice; only the committed result counts.
+    # A run without new files does nothing.
     cleaner.run()
     assert cleaner.run().batch_id is None
     expected = duck(sf001).execute(cleaning_sql.CLEAN_TRIPS_SQL).df()
