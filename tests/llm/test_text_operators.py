@@ -149,7 +149,7 @@ def test_language_model_base_and_gain(spark):
     counts = maxent.count_words(train).cache()
     unigrams = maxent.summarise(counts, common=4)
     assert len(unigrams.word) <= 4
-    got = maxent.score(docs, counts, unigrams, maxent.train_classes(train, unigrams)).toPandas()
+    got = maxent.score(docs, counts, unigrams, maxent.train(train, unigrams)).toPandas()
     seen = collections.Counter()
     for doc, text in rows:
         if zlib.crc32(str(doc).encode()) % 5 != 1:
@@ -163,6 +163,32 @@ def test_language_model_base_and_gain(spark):
     assert ((held.score - held.base_score).sum() / held.n_tokens.sum()) > 0.1
 
 
+def test_language_model_learns_words_within_their_class(spark):
+    # Made-up words with one ending share a class, so the class alone can't tell which one follows.
+    r = random.Random(2)
+    words = [f"{a}{b}ing" for a in "bcdfghjk" for b in "aeio"]
+    follow = dict(zip(words, r.sample(words, len(words))))
+    texts = []
+    for _ in range(400):
+        w = [r.choice(words)]
+        while len(w) < 50:
+            w.append(follow[w[-1]] if r.random() < 0.9 else r.choice(words))
+        texts.append(" ".join(w))
+    docs = spark.createDataFrame([(k, t, 1, 2) for k, t in enumerate(texts)], SCHEMA + ", common int, row int")
+    counts = maxent.count_words(docs).cache()
+    unigrams = maxent.summarise(counts)
+    assert len(unigrams.member_word) == maxent.MEMBERS - 1 and np.allclose(unigrams.member_share.sum(axis=1), 1)
+    models = maxent.train(docs, unigrams)
+    got = maxent.score(docs, counts, unigrams, models).toPandas()
+    by_class = maxent.score(docs, counts, unigrams, (models[0], maxent.Softmax(models[1].shares, models[1].weights * 0))).toPandas()
+    assert (got.score.sum() - by_class.score.sum()) / got.n_tokens.sum() > 0.1
+    assert (got.common == 1).all() and (got.row == 2).all()
+    none = docs.limit(0)
+    counts = maxent.count_words(none)
+    unigrams = maxent.summarise(counts)
+    assert maxent.score(none, counts, unigrams, maxent.train(none, unigrams)).count() == 0
+
+
 def test_co_training_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")

@@ -110,8 +110,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train = docs.where(~F.col("held_out"))
     counts = maxent.count_words(train).checkpoint()
     unigrams = maxent.summarise(counts)
-    weights = maxent.train_classes(train, unigrams)
-    scored = maxent.score(docs, counts, unigrams, weights)
+    scored = maxent.score(docs, counts, unigrams, maxent.train(train, unigrams))
     return scored.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long"))
 
 

@@ -1,17 +1,20 @@
 """Hashed maximum-entropy language model.
 
-The probability of a word is that of its class given the words before it, times the word's share
-of its class:
+The probability of a word is that of its class given the words before it, times that of the word
+among the members of its class, given the same words:
 
-    P(word | before) = P(class | before) * P(word) / P(class)
+    P(word | before) = P(class | before) * P(word | class, before)
 
-P(word) is a smoothed unigram estimate over the whole training corpus. P(class | before) is a
-softmax over hashed n-gram and skip features, trained by gradient steps within each partition from
-shared weights, which are then averaged.
+Both factors are softmaxes over hashed n-gram and skip features that start from the smoothed
+unigram shares of the whole training corpus. The commonest words of a class are members of their
+own; all others share one, and split it by their unigram shares. Gradient steps are taken within
+each partition from shared weights; each feature's steps are then averaged over the partitions
+that saw it. The number of feature rows grows with the vocabulary.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +29,8 @@ from tripsift.llm.text import TextBatch, mixed, signed, slices, text_batch
 
 CLASSES = 32
 OWN_CLASS = 12
-BUCKETS = 4096
+MEMBERS = 16
+LEAST_BUCKETS = 4096
 TEMPLATES = 4
 COMMON_WORDS = 1 << 19
 _STEP = 1 << 15
@@ -57,18 +61,18 @@ def _tokens(b: TextBatch) -> Tokens:
     return Tokens(word, suffix, np.repeat(np.arange(b.n), np.diff(borders)), borders)
 
 
-def _class_of(t: Tokens, own: np.ndarray) -> np.ndarray:
+def _class_of(word: np.ndarray, suffix: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The commonest words (and the end) have a class each; the others share by their endings."""
-    shared = (t.suffix >> np.uint64(8)) % np.uint64(CLASSES - OWN_CLASS) + np.uint64(OWN_CLASS)
+    shared = (suffix >> np.uint64(8)) % np.uint64(CLASSES - OWN_CLASS) + np.uint64(OWN_CLASS)
     out = shared.astype(np.int64)
     for k, h in enumerate(own):
-        out[t.word == h] = k
+        out[word == h] = k
     return out
 
 
 def _features(t: Tokens) -> np.ndarray:
-    """Rows of the weight table for each token: the word before, the ending before, the endings of
-    the two words before, and the ending two words back (skipping one)."""
+    """Features of each token: the word before, the ending before, the endings of the two words
+    before, and the ending two words back (skipping one)."""
     n = len(t.word)
     place = np.arange(n) - t.borders[t.doc]
 
@@ -78,29 +82,64 @@ def _features(t: Tokens) -> np.ndarray:
         return np.where(place >= k, out, np.uint64(k))
 
     w1, s1, s2 = back(t.word, 1), back(t.suffix, 1), back(t.suffix, 2)
-    keys = (mixed(w1), mixed(s1), mixed(s1 * np.uint64(3) ^ s2), mixed(s2))
-    return np.stack([(k % np.uint64(BUCKETS)).astype(np.int64) + i * BUCKETS for i, k in enumerate(keys)])
+    return np.stack([mixed(w1), mixed(s1), mixed(s1 * np.uint64(3) ^ s2), mixed(s2)])
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[0]]
-    for r in rows[1:]:
-        scores = scores + weights[r]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _weight_rows(features: np.ndarray, buckets: int) -> np.ndarray:
+    return (features % np.uint64(buckets)).astype(np.int64) + np.arange(TEMPLATES)[:, None] * buckets
 
 
-def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step on a group of tokens; ``seen`` shortens the steps of busy rows."""
-    error = -np.exp(_log_softmax(weights, rows))
-    error[np.arange(len(classes)), classes] += 1
-    for r in rows:
-        order = np.argsort(r)
-        cuts = np.flatnonzero(np.diff(r[order], prepend=-1))
-        at = r[order][cuts]
-        slope = np.add.reduceat(error[order], cuts, axis=0)
-        seen[at] += (slope * slope).mean(axis=1)
-        weights[at] += rate * slope / np.sqrt(seen[at] + 1e-6)[:, None]
+@dataclass
+class Softmax:
+    """Log probabilities start from ``shares`` and move by one row of ``weights`` per feature."""
+
+    shares: np.ndarray
+    weights: np.ndarray
+
+    def log_p(self, rows: np.ndarray, given: np.ndarray) -> np.ndarray:
+        scores = self.shares[given]
+        for r in rows:
+            scores = scores + self.weights[r]
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+    def gain(self, rows: np.ndarray, given: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log probability of the targets, less that by their shares alone."""
+        out = np.empty(len(target))
+        for a in range(0, len(target), _STEP):
+            g, k = given[a : a + _STEP], target[a : a + _STEP]
+            out[a : a + _STEP] = self.log_p(rows[:, a : a + _STEP], g)[np.arange(len(k)), k] - self.shares[g, k]
+        return out
+
+
+@dataclass
+class Learner:
+    """Gradient steps on one partition; ``slopes`` shortens the steps of busy rows."""
+
+    model: Softmax
+    slopes: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, model: Softmax) -> Learner:
+        n = len(model.weights)
+        return cls(Softmax(model.shares, model.weights.copy()), np.ones(n, np.float32), np.zeros(n, np.float32))
+
+    def learn(self, rows: np.ndarray, given: np.ndarray, target: np.ndarray, rate: float) -> None:
+        for a in range(0, len(target), _STEP):
+            self._descend(rows[:, a : a + _STEP], given[a : a + _STEP], target[a : a + _STEP], rate)
+
+    def _descend(self, rows: np.ndarray, given: np.ndarray, target: np.ndarray, rate: float) -> None:
+        error = -np.exp(self.model.log_p(rows, given))
+        error[np.arange(len(target)), target] += 1
+        for r in rows:
+            order = np.argsort(r)
+            cuts = np.flatnonzero(np.diff(r[order], prepend=-1))
+            at = r[order][cuts]
+            slope = np.add.reduceat(error[order], cuts, axis=0)
+            self.slopes[at] += (slope * slope).mean(axis=1)
+            self.uses[at] += np.diff(np.append(cuts, len(r)))
+            self.model.weights[at] += rate * slope / np.sqrt(self.slopes[at] + 1e-6)[:, None]
 
 
 def is_held_out(key: str = "doc_id", folds: int = 5, fold: int = 1) -> Column:
@@ -132,7 +171,11 @@ def count_words(train: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Unigrams:
-    """Corpus totals, the commonest words, and the counts of each class."""
+    """Corpus totals, the commonest words, and the classes with their members.
+
+    ``member_word`` (ascending) are the words that are members of their own, with numbers from 1 in
+    their class. Number 0 is for all others. ``member_share`` is each member's share of its class.
+    """
 
     tokens: int
     distinct: int
@@ -141,6 +184,34 @@ class Unigrams:
     count: np.ndarray
     own: np.ndarray
     class_share: np.ndarray
+    member_word: np.ndarray
+    member_number: np.ndarray
+    member_share: np.ndarray
+
+    def buckets(self) -> int:
+        """Feature rows per template: a power of two that grows with the root of the vocabulary, so
+        that tasks can hold the weights of a corpus of any size."""
+        return max(LEAST_BUCKETS, 1 << math.ceil(math.log2(16 * math.sqrt(self.distinct + 1))))
+
+    def member_of(self, word: np.ndarray) -> np.ndarray:
+        if not len(self.member_word):
+            return np.zeros(len(word), np.int64)
+        at = np.minimum(np.searchsorted(self.member_word, word), len(self.member_word) - 1)
+        return np.where(self.member_word[at] == word, self.member_number[at], 0)
+
+
+def _members(word: np.ndarray, count: np.ndarray, own_class: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The commonest words of each shared class, their numbers, and all shares of the class totals."""
+    order = np.lexsort((word, -count, own_class))
+    order = order[own_class[order] >= OWN_CLASS]
+    place = np.arange(len(order)) - np.searchsorted(own_class[order], own_class[order])
+    order, number = order[place < MEMBERS - 1], place[place < MEMBERS - 1] + 1
+    # A member that no word has keeps a share too small to matter, as its logarithm is taken.
+    share = np.full((CLASSES, MEMBERS), 1e-12)
+    share[own_class[order], number] = (count[order] + 0.5) / total[own_class[order]]
+    share[:, 0] = 1 - share[:, 1:].sum(axis=1)
+    by_word = np.argsort(word[order])
+    return word[order][by_word], number[by_word], share
 
 
 def summarise(counts: DataFrame, common: int = COMMON_WORDS) -> Unigrams:
@@ -159,10 +230,10 @@ def summarise(counts: DataFrame, common: int = COMMON_WORDS) -> Unigrams:
         if held > common:
             break
         least = r["least"]
-    top = counts.where(F.col("n") >= least).select("word", "n").toPandas().sort_values("word")
+    top = counts.where(F.col("n") >= least).select("word", F.coalesce("ending", F.lit(0)).alias("ending"), "n").toPandas()
     word, count = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(word)
-    word, count = word[order], count[order]
+    word, count, ending_of = word[order], count[order], top["ending"].to_numpy(np.int64).view(np.uint64)[order]
     leading = np.argsort(-count, kind="stable")
     own = np.concatenate([[END], word[leading[word[leading] != END]][: OWN_CLASS - 1]]).astype(np.uint64)
     ending = F.shiftrightunsigned("ending", 8)
@@ -178,8 +249,9 @@ def summarise(counts: DataFrame, common: int = COMMON_WORDS) -> Unigrams:
     for r in rows:
         sums[r["class"]] = r["n"], r["words"]
     # Each class keeps room for one unseen word, so the shares of its words add up to one.
-    share = (sums[:, 0] + 0.5 * (sums[:, 1] + 1)) / (tokens + 0.5 * (distinct + 1))
-    return Unigrams(tokens, distinct, least, word, count, own, share)
+    total = sums[:, 0] + 0.5 * (sums[:, 1] + 1)
+    members = _members(word, count, _class_of(word, ending_of, own), total)
+    return Unigrams(tokens, distinct, least, word, count, own, total / total.sum(), *members)
 
 
 def own_class(word: Column, own: np.ndarray, otherwise: Column) -> Column:
@@ -189,89 +261,119 @@ def own_class(word: Column, own: np.ndarray, otherwise: Column) -> Column:
     return out
 
 
-def train_classes(train: DataFrame, unigrams: Unigrams, rounds: int = 1, rate: float = 0.3, text: str = "text") -> np.ndarray:
-    """Weights of the class softmax, from gradient steps over every training text.
-
-    In each round every partition starts from the shared weights and steps through its texts; the
-    results are averaged by their number of tokens, block by block.
+@dataclass
+class Examples:
+    """What the two softmaxes see of a batch. ``inner`` are the tokens whose class has several words."""
+
+    classes: np.ndarray
+    rows: np.ndarray
+    inner: np.ndarray
+    inner_rows: np.ndarray
+    member: np.ndarray
+
+    @classmethod
+    def of(cls, t: Tokens, unigrams: Unigrams) -> Examples:
+        features, classes = _features(t), _class_of(t.word, t.suffix, unigrams.own)
+        inner = np.flatnonzero(classes >= OWN_CLASS)
+        # A feature has a row of its own for each class.
+        within = mixed(features[:, inner] ^ (classes[inner].astype(np.uint64) << np.uint64(40)))
+        n = unigrams.buckets()
+        return cls(classes, _weight_rows(features, n), inner, _weight_rows(within, n), unigrams.member_of(t.word[inner]))
+
+    def parts(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each softmax: feature rows, the row of starting shares, and the target."""
+        return [(self.rows, np.zeros_like(self.classes), self.classes), (self.inner_rows, self.classes[self.inner], self.member)]
+
+
+def train(
+    docs: DataFrame, unigrams: Unigrams, rounds: int = 1, rate: float = 0.3, text: str = "text"
+) -> tuple[Softmax, Softmax]:
+    """The softmax over classes and that over the members of a class, from gradient steps over
+    every text.
+
+    In each round every partition starts from the shared weights and steps through its texts. The
+    steps of each weight row are averaged by how often a partition used it, block by block.
     """
-    spark = train.sparkSession
-    size = TEMPLATES * BUCKETS
-    weights = np.zeros((size, CLASSES), np.float32)
-    weights[BUCKETS : 2 * BUCKETS] = np.log(unigrams.class_share)
-    own = unigrams.own
+    spark = docs.sparkSession
+    size = TEMPLATES * unigrams.buckets()
+    models = tuple(
+        Softmax(np.log(share).astype(np.float32), np.zeros((size, share.shape[1]), np.float32))
+        for share in (unigrams.class_share[None], unigrams.member_share)
+    )
     for _ in range(rounds):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast((models, unigrams))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            local, seen, steps = shared.value.copy(), np.ones(size, np.float32), 0
+            start, words = shared.value
+            learners = None
             for batch in batches:
                 for part in slices(batch, text):
-                    t = _tokens(text_batch(part.column(text), lower=True))
-                    rows, classes = _features(t), _class_of(t, own)
-                    for at in range(0, len(classes), _STEP):
-                        _descend(local, seen, rows[:, at : at + _STEP], classes[at : at + _STEP], rate)
-                    steps += len(classes)
-            if steps:
-                moved = ((local - shared.value) * np.float32(steps)).reshape(_BLOCKS, -1)
-                yield pa.RecordBatch.from_pydict(
-                    {"block": pa.array(range(_BLOCKS), pa.int32()), "moved": pa.array([m.tobytes() for m in moved], pa.binary()), "tokens": pa.array([steps] * _BLOCKS, pa.int64())}
-                )
+                    learners = learners or [Learner.of(m) for m in start]
+                    found = Examples.of(_tokens(text_batch(part.column(text), lower=True)), words)
+                    for learner, example in zip(learners, found.parts()):
+                        learner.learn(*example, rate)
+            for k, learner in enumerate(learners or []):
+                moved = (learner.model.weights - start[k].weights) * learner.uses[:, None]
+                for block, (m, u) in enumerate(zip(np.split(moved, _BLOCKS), np.split(learner.uses, _BLOCKS))):
+                    yield pa.RecordBatch.from_pydict(
+                        {"block": pa.array([k * _BLOCKS + block], pa.int32()), "moved": pa.array([m.tobytes()], pa.binary()), "uses": pa.array([u.tobytes()], pa.binary())}
+                    )
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total: dict[int, np.ndarray] = {}
-            tokens: dict[int, int] = {}
+            total: dict[int, list[np.ndarray]] = {}
             for batch in batches:
-                for block, moved, n in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                    total[block] = total.get(block, 0) + np.frombuffer(moved, np.float32).astype(np.float64)
-                    tokens[block] = tokens.get(block, 0) + n
-            if total:
+                for block, *sent in zip(*(c.to_pylist() for c in batch.columns)):
+                    sums = total.setdefault(block, [np.zeros(len(x) // 4) for x in sent])
+                    for s, x in zip(sums, sent):
+                        s += np.frombuffer(x, np.float32)
+            for block, (moved, uses) in total.items():
+                mean = moved.reshape(len(uses), -1) / np.maximum(uses, 1)[:, None]
                 yield pa.RecordBatch.from_pydict(
-                    {"block": pa.array(total, pa.int32()), "moved": pa.array([(v / tokens[k]).astype(np.float32).tobytes() for k, v in total.items()], pa.binary())}
+                    {"block": pa.array([block], pa.int32()), "moved": pa.array([mean.astype(np.float32).tobytes()], pa.binary())}
                 )
 
-        moves = train.select(text).mapInArrow(run, "block int, moved binary, tokens long")
+        moves = docs.select(text).mapInArrow(run, "block int, moved binary, uses binary")
         mean = moves.repartition(_BLOCKS, "block").mapInArrow(add, "block int, moved binary").collect()
-        weights = weights.copy()
+        models = tuple(Softmax(m.shares, m.weights.copy()) for m in models)
         for r in mean:
-            weights.reshape(_BLOCKS, -1)[r["block"]] += np.frombuffer(bytes(r["moved"]), np.float32)
-    return weights
+            weights = models[r["block"] // _BLOCKS].weights
+            weights.reshape(_BLOCKS, -1)[r["block"] % _BLOCKS] += np.frombuffer(bytes(r["moved"]), np.float32)
+    return models
 
 
-def score(docs: DataFrame, counts: DataFrame, unigrams: Unigrams, weights: np.ndarray, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, counts: DataFrame, unigrams: Unigrams, models: tuple[Softmax, Softmax], text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (unigram log10
     probability) and ``score`` (the model's) to ``docs`` and drop its text.
 
     Common words are scored where they stand. The others leave as (row, word, times) and meet
-    their counts in a join, so the vocabulary is never held in one place.
+    their counts in a join, so the vocabulary is never held in one place. A null text counts as
+    empty. Input columns named like an added one are replaced.
     """
     kept = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "base_score", "score")]
     norm = unigrams.tokens + 0.5 * (unigrams.distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((unigrams.word, unigrams.count, unigrams.own, unigrams.class_share, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((unigrams, models))
     tail_type = T.ArrayType(T.StructType([T.StructField("word", T.LongType()), T.StructField("times", T.IntegerType())]))
     schema = T.StructType(
-        [docs.schema[c] for c in kept]
+        [T.StructField("doc", T.StructType([docs.schema[c] for c in kept]))]
         + [T.StructField(c, T.LongType()) for c in ("n_tokens", "known")]
         + [T.StructField(c, T.DoubleType()) for c in ("common", "gain")]
         + [T.StructField("rare", tail_type)]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, count, own, share, table = shared.value
-        log_share = np.log(share)
+        words, softmaxes = shared.value
+        word, count = words.word, words.count
         for batch in batches:
-            for part in slices(batch, text):
-                t = _tokens(text_batch(part.column(text), lower=True))
+            for part in slices(batch, "body"):
+                t = _tokens(text_batch(part.column("body"), lower=True))
                 n = part.num_rows
                 codes, distinct = pd.factorize(t.word)
                 at = np.minimum(np.searchsorted(word, distinct), max(len(word) - 1, 0))
                 hit = word[at] == distinct if len(word) else np.zeros(len(distinct), bool)
                 value = np.where(hit, np.log10(((count[at] if len(word) else 0) + 0.5) / norm), 0.0)
-                rows, classes = _features(t), _class_of(t, own)
-                gain = np.empty(len(classes))
-                for a in range(0, len(classes), _STEP):
-                    c = classes[a : a + _STEP]
-                    gain[a : a + _STEP] = _log_softmax(table, rows[:, a : a + _STEP])[np.arange(len(c)), c] - log_share[c]
+                examples = Examples.of(t, words)
+                by_class, by_member = (m.gain(*e) for m, e in zip(softmaxes, examples.parts()))
+                by_class[examples.inner] += by_member
                 far = ~hit[codes]
                 pair, times = np.unique(t.doc[far] * len(distinct) + codes[far], return_counts=True)
                 borders = np.searchsorted(pair // max(len(distinct), 1), np.arange(n + 1))
@@ -279,18 +381,18 @@ def score(docs: DataFrame, counts: DataFrame, unigrams: Unigrams, weights: np.nd
                     [pa.array(signed(distinct[pair % max(len(distinct), 1)])), pa.array(times, pa.int32())], ["word", "times"]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in kept]
-                    + [
+                    [
+                        part.column("doc"),
                         pa.array(np.diff(t.borders)),
                         pa.array(np.bincount(t.doc, hit[codes], n).astype(np.int64)),
                         pa.array(np.bincount(t.doc, value[codes], n)),
-                        pa.array(np.bincount(t.doc, gain, n) / np.log(10)),
+                        pa.array(np.bincount(t.doc, by_class, n) / np.log(10)),
                         pa.ListArray.from_arrays(pa.array(borders, pa.int32()), rare),
                     ],
                     schema.names,
                 )
 
-    first = docs.select(*kept, text).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    first = docs.select(F.struct(*kept).alias("doc"), F.col(text).alias("body")).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     rare = first.select("row", F.inline("rare")).join(counts.where(F.col("n") < unigrams.least).select("word", "n"), "word", "left")
     log_p = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(norm))
     found = rare.groupBy("row").agg(
@@ -298,7 +400,7 @@ def score(docs: DataFrame, counts: DataFrame, unigrams: Unigrams, weights: np.nd
     )
     base = F.col("common") + F.coalesce("rare_score", F.lit(0.0))
     return first.drop("rare").join(found, "row", "left").select(
-        *kept,
+        "doc.*",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
         base.alias("base_score"),
