@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -197,5 +198,30 @@ def test_co_training_on_held_out_labels(spark, sf01):
     assert scored.count() == docs.count()
     test = scored.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     assert (test.kept == ((test.quality == 1) & (test.toxic == 0))).mean() > 0.85
-    assert quality_classifier.train(docs, labels.limit(0)) is None
-    assert quality_classifier.score(docs.limit(3), None).where("kept").count() == 3
+    with pytest.raises(ValueError):
+        quality_classifier.train(docs, known.where("quality = 1 AND toxic = 0"))
+    assert quality_classifier.score(docs.limit(3), quality_classifier.train(docs, labels.limit(0))).where("kept").count() == 3
+
+
+def test_unlabelled_documents_teach_the_other_view(spark):
+    # Made-up documents: the labelled ones use "plain" and "spam", most others only words that no
+    # labelled one has. Their source tells which kind they are.
+    r = random.Random(4)
+    rows, marks = [], []
+    for k in range(900):
+        good = k % 2
+        known = k < 200
+        word = ("spam", "plain")[good] if known else ("zyx", "wvu")[good]
+        text = " ".join([word] * 3 + r.choices("abcdefgh", k=20))
+        rows.append((k, None if k == 899 else text, ("farm", "press")[good], 7, 0))
+        marks += [(k, good, 0)] * known
+    docs = spark.createDataFrame(rows + rows[:5], SCHEMA + ", source string, is_good int, score int").repartition(4)
+    labels = spark.createDataFrame(marks + [(None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int")
+    right = {}
+    for rounds in (0, 2):
+        model = quality_classifier.train(docs, labels, rounds=rounds)
+        got = quality_classifier.score(docs, model).where("doc_id >= 200 AND text IS NOT NULL").toPandas()
+        assert (got.is_good == 7).all()
+        right[rounds] = ((got.text_score >= 0.5) == (got.doc_id % 2 == 1)).mean()
+    assert right[0] < 0.7 and right[2] > 0.95
+    assert quality_classifier.score(docs.limit(0), model).count() == 0

@@ -1,9 +1,10 @@
 """Quality classifier by co-training.
 
 Two classifiers see a document from different sides: one its words, the other its page metadata
-(language, source, size and layout). Starting from labelled documents, each round lets the
-classifier that is sure about an unlabelled document label it for the other. Calibrated on held-out
-labels, the two views are then combined to score every document.
+(language, source, size and layout). Both start from a bounded sample of labelled documents. In
+each round all documents are scored where they lie, and each classifier that is sure about one
+labels it for the other, which learns from it there; the steps of all tasks are averaged.
+Calibrated on held-out labels, the two views are then combined to score every document.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from tripsift.llm.text import TextBatch, hash_runs, mixed, slices, text_batch
 BUCKETS = 1 << 18
 METADATA = 512
 LABELLED = 10_000
-UNLABELLED = 10_000
+_BLOCKS = 32
 FEATURES = "text_features array<int>, page_features array<int>"
+# The buckets of some documents, and the border of each document in them.
+View = tuple[np.ndarray, np.ndarray]
 
 
 def _kinds() -> np.ndarray:
@@ -111,22 +114,35 @@ def _rows(buckets: np.ndarray, borders: np.ndarray, chosen: np.ndarray) -> tuple
     return np.concatenate([np.zeros(0, np.int64), *parts]), np.cumsum([0, *map(len, parts)])
 
 
-def _fit(buckets: np.ndarray, borders: np.ndarray, good: np.ndarray, size: int, epochs: int = 8) -> Linear:
-    """Adaptive gradient steps in a fixed random order."""
-    model, seen = Linear(np.zeros(size)), np.full(size, 1.0)
-    order = np.random.default_rng(0)
+@dataclass
+class Learner:
+    """Adaptive gradient steps; ``slopes`` shortens those of busy buckets."""
+
+    model: Linear
+    slopes: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> Learner:
+        return cls(Linear(weights.copy()), np.ones(len(weights)), np.zeros(len(weights)))
+
+    def learn(self, buckets: np.ndarray, borders: np.ndarray, good: np.ndarray, chosen: np.ndarray) -> None:
+        for at in range(0, len(chosen), 64):
+            b, e = _rows(buckets, borders, chosen[at : at + 64])
+            error = good[chosen[at : at + 64]] - _sigmoid(self.model.raw(b, e))
+            touched, where, uses = np.unique(b, return_inverse=True, return_counts=True)
+            total = np.bincount(where, np.repeat(error, np.diff(e)), len(touched)) - 1e-3 * self.model.weights[touched]
+            self.slopes[touched] += total * total
+            self.uses[touched] += uses
+            self.model.weights[touched] += 0.2 * total / np.sqrt(self.slopes[touched])
+
+
+def _fit(view: View, good: np.ndarray, known: np.ndarray, start: np.ndarray, epochs: int = 8) -> Linear:
+    """Several passes over the labelled documents ``known``, in a fixed random order."""
+    learner, order = Learner.of(start), np.random.default_rng(0)
     for _ in range(epochs):
-        mixed_rows = order.permutation(len(good))
-        for at in range(0, len(good), 64):
-            chosen = mixed_rows[at : at + 64]
-            b, e = _rows(buckets, borders, chosen)
-            error = good[chosen] - _sigmoid(model.raw(b, e))
-            slope = np.repeat(error, np.diff(e))
-            touched, where = np.unique(b, return_inverse=True)
-            total = np.bincount(where, slope, len(touched)) - 1e-3 * model.weights[touched]
-            seen[touched] += total * total
-            model.weights[touched] += 0.2 * total / np.sqrt(seen[touched])
-    return model
+        learner.learn(*view, good, order.permutation(known))
+    return learner.model
 
 
 def _logistic(x: np.ndarray, good: np.ndarray, steps: int = 30) -> np.ndarray:
@@ -151,28 +167,50 @@ class CoTrained:
         return [_sigmoid(a), _sigmoid(b), _sigmoid(np.column_stack([a, b, np.ones(len(a))]) @ self.combined)]
 
 
-def _co_train(views: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, rounds: int, sure: float) -> CoTrained:
-    """``good`` is 1, 0, or -1 for unlabelled. Every fourth labelled document is held out."""
-    labelled = np.flatnonzero(good >= 0)
-    held, known = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    free = np.flatnonzero(good < 0)
-    sizes = (BUCKETS, METADATA)
-    given = [good.astype(float), good.astype(float)]
-    models: list[Linear] = []
-    for r in range(rounds + 1):
-        models = []
-        for view, own, size in zip(views, given, sizes):
-            rows = np.concatenate([known, free[own[free] >= 0]])
-            model = _fit(*_rows(*view, rows), own[rows], size)
-            model.scale, model.shift = _logistic(model.raw(*_rows(*view, held))[:, None], good[held]).tolist()
-            models.append(model)
-        if r < rounds:
-            # Each view labels for the other what it is sure about.
-            for k in (0, 1):
-                p = _sigmoid(models[k].logit(*_rows(*views[k], free)))
-                given[1 - k][free] = np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, -1.0))
-    both = np.column_stack([m.logit(*_rows(*v, held)) for m, v in zip(models, views)])
-    return CoTrained(models[0], models[1], _logistic(both, good[held]))
+def _calibrated(model: Linear, view: View, good: np.ndarray, held: np.ndarray) -> Linear:
+    scale, shift = _logistic(model.raw(*_rows(*view, held))[:, None], good[held]).tolist()
+    return Linear(model.weights, scale, shift)
+
+
+def _exchange(docs: DataFrame, models: list[Linear], sure: float, text: str) -> list[np.ndarray]:
+    """The weights of both views after learning from what the other one is sure about.
+
+    Every document takes part, in the task that reads it. The steps of each weight are averaged by
+    how often a task used it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learners = [Learner.of(m.weights) for m in shared.value]
+        for batch in batches:
+            for part in slices(batch, text):
+                views = _featured(part, text)
+                for k, learner in enumerate(learners):
+                    p = _sigmoid(shared.value[1 - k].logit(*views[1 - k]))
+                    learner.learn(*views[k], (p >= 0.5).astype(float), np.flatnonzero((p >= sure) | (p <= 1 - sure)))
+        for k, learner in enumerate(learners):
+            moved = (learner.model.weights - shared.value[k].weights) * learner.uses
+            for block, sums in enumerate(np.split(np.stack([moved, learner.uses]), _BLOCKS, axis=1)):
+                if sums[1].any():
+                    yield pa.RecordBatch.from_pydict(
+                        {"block": pa.array([k * _BLOCKS + block], pa.int32()), "sums": pa.array([sums.astype(np.float32).tobytes()], pa.binary())}
+                    )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                total[block] = total.get(block, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
+        for block, sums in total.items():
+            moved, uses = sums.reshape(2, -1)
+            mean = (moved / np.maximum(uses, 1)).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "moved": pa.array([mean.tobytes()], pa.binary())})
+
+    sums = docs.mapInArrow(run, "block int, sums binary").repartition(_BLOCKS, "block")
+    weights = [m.weights.copy() for m in models]
+    for r in sums.mapInArrow(add, "block int, moved binary").collect():
+        weights[r["block"] // _BLOCKS].reshape(_BLOCKS, -1)[r["block"] % _BLOCKS] += np.frombuffer(bytes(r["moved"]), np.float32)
+    return weights
 
 
 def _featured(part: pa.RecordBatch, text: str) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
@@ -190,22 +228,25 @@ def _sampled(ids: DataFrame, key: str, bound: int) -> DataFrame:
 
 def train(
     docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.98, labelled: int = LABELLED,
-    unlabelled: int = UNLABELLED, key: str = "doc_id", text: str = "text",
-) -> CoTrained | None:
-    """Fit on about ``labelled`` labelled and ``unlabelled`` other documents, chosen by hash.
+    key: str = "doc_id", text: str = "text",
+) -> CoTrained:
+    """Fit on about ``labelled`` labelled documents, chosen by hash, and in ``rounds`` rounds on all
+    documents that one of the views is sure about.
 
     A document is good if every label of it says quality 1 and none says toxic. Labels with a null
-    are ignored. Returns None if the labels do not show both kinds.
+    are ignored, and null texts count as empty. Every fourth labelled document is held out to
+    calibrate the views. Raises ValueError if the labels show only one kind of documents. Without
+    any labelled document nothing is known, and every score will be one half.
     """
     marks = (
         labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull() & F.col("toxic").isNotNull())
         .groupBy(key)
-        .agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good"))
+        .agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("is_good"))
+        .withColumnRenamed(key, "marked")
     )
-    others = _sampled(docs.select(key).where(F.col(key).isNotNull()), key, unlabelled).distinct().join(marks, key, "left_anti")
-    chosen = _sampled(marks, key, labelled).union(others.withColumn("good", F.lit(-1)))
     columns = [c for c in ("lang", "source") if c in docs.columns]
-    sample = docs.select(key, text, *columns).join(F.broadcast(chosen), key)
+    chosen = F.broadcast(_sampled(marks, "marked", labelled))
+    sample = docs.select(key, text, *columns).join(chosen, F.col(key) == F.col("marked")).drop("marked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,24 +255,37 @@ def train(
                     pa.ListArray.from_arrays(pa.array(e, pa.int32()), pa.array(v, pa.int32())) for v, e in _featured(part, text)
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key), part.column("good"), *arrays], [key, "good", "text_features", "page_features"]
+                    [part.column(key), part.column("is_good"), *arrays], [key, "is_good", "text_features", "page_features"]
                 )
 
-    schema = T.StructType([docs.schema[key], T.StructField("good", T.IntegerType())] + T._parse_datatype_string(FEATURES).fields)
+    schema = T.StructType([docs.schema[key], T.StructField("is_good", T.IntegerType())] + T._parse_datatype_string(FEATURES).fields)
     rows = sample.mapInArrow(run, schema).toArrow().combine_chunks().sort_by(key)
-    good = rows["good"].to_numpy()
-    if len(set(good[good >= 0][::4].tolist())) < 2:
-        return None
+    good = rows["is_good"].to_numpy().astype(float)
+    weights = [np.zeros(BUCKETS), np.zeros(METADATA)]
+    if not len(good):
+        return CoTrained(*map(Linear, weights), np.zeros(3))
+    # Each kind is dealt out by itself, so both are held out however rare one is.
+    kinds = [np.flatnonzero(good == kind) for kind in (0, 1)]
+    if min(map(len, kinds)) < 2:
+        raise ValueError("the labels must show at least two good and two other documents")
+    held = np.sort(np.concatenate([k[::4] for k in kinds]))
+    known = np.setdiff1d(np.arange(len(good)), held)
     views = []
     for name in ("text_features", "page_features"):
         lists = rows[name].combine_chunks()
         views.append((lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
-    return _co_train(views, good, rounds, sure)
+    for r in range(rounds + 1):
+        fitted = [_fit(v, good, known, w) for v, w in zip(views, weights)]
+        models = [_calibrated(m, v, good, held) for m, v in zip(fitted, views)]
+        if r < rounds:
+            weights = _exchange(docs.select(text, *columns), models, sure, text)
+    both = np.column_stack([m.logit(*_rows(*v, held)) for m, v in zip(models, views)])
+    return CoTrained(*models, _logistic(both, good[held]))
 
 
-def score(docs: DataFrame, model: CoTrained | None, threshold: float = 0.5, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: CoTrained, threshold: float = 0.5, text: str = "text") -> DataFrame:
     """Add ``text_score``, ``page_score``, ``score`` (probabilities of a good document) and
-    ``kept`` to all documents. Without a model every document scores 1. Null texts count as empty.
+    ``kept`` to all documents. Null texts count as empty. Input columns with these names are replaced.
     """
     added = ("text_score", "page_score", "score")
     names = [c for c in docs.columns if c not in (*added, "kept")]
@@ -240,10 +294,7 @@ def score(docs: DataFrame, model: CoTrained | None, threshold: float = 0.5, text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
-                if model is None:
-                    found = [np.ones(part.num_rows)] * 3
-                else:
-                    found = model.scores(*_featured(part, text))
+                found = model.scores(*_featured(part, text))
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], schema.names)
 
     return docs.select(names).mapInArrow(run, schema).withColumn("kept", F.col("score") >= threshold)
