@@ -25,9 +25,7 @@ from tripsift.llm.text import hash_runs, mixed, slices, text_batch
 WINDOW = 8
 # Abusive terms by language, in lower case. One that ends in * stands for all words that begin so.
 Terms = Mapping[str, tuple[str, ...]]
-INSULTS: Terms = {
-    "en": ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-}
+NO_TERMS: Terms = {}
 LETTER = r"[^\W\d_]"
 LEAST_BEGINNING, LONGEST_BEGINNING = 4, 24
 # Text whose word beginnings are counted at once.
@@ -110,7 +108,7 @@ def _fewest(common: dict[str, int]) -> list[str]:
 
 
 def abusive_terms(
-    docs: DataFrame, labels: DataFrame, known: Terms = INSULTS, share: float = 0.1, times: float = 20, least: int = 5,
+    docs: DataFrame, labels: DataFrame, known: Terms = NO_TERMS, share: float = 0.1, times: float = 20, least: int = 5,
     key: str = "doc_id", text: str = "text", lang: str = "lang",
 ) -> dict[str, tuple[str, ...]]:
     """``known`` and, per language, the words and word beginnings that mark texts labelled toxic.
@@ -269,7 +267,7 @@ def _measure(texts: pa.Array, langs: list[str | None], terms: Terms) -> dict[str
     }
 
 
-def measure(docs: DataFrame, text: str = "text", terms: Terms = INSULTS, lang: str = "lang") -> DataFrame:
+def measure(docs: DataFrame, text: str = "text", terms: Terms = NO_TERMS, lang: str = "lang") -> DataFrame:
     """Add one long column per measurement to ``docs`` and drop its text.
 
     A null text counts as empty. Input columns named like a measurement are replaced. Lines and
