@@ -4,6 +4,9 @@ If a benchmark item occurs in a document with at most ``k`` edits, the two share
 ``n - q + 1 - k * q`` of the item's ``n - q + 1`` q-grams, and those lie on neighbouring diagonals.
 Shared q-grams are therefore counted in overlapping bands of diagonals; bands that reach the bound
 are verified by a banded alignment.
+
+Items too short for that bound allow no edits. They are searched all at once, as exact copies that
+begin and end at word borders.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,7 +55,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams. ``ids`` holds those of ``texts``, then those of
+    ``short``, the items that are searched as exact copies."""
 
     ids: np.ndarray
     texts: list[bytes]
@@ -60,14 +65,17 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     seen: np.ndarray
+    short: list[bytes]
 
 
 def _indexed(rows: list[tuple[int, str]]) -> Items:
     ids, texts, grams, item, place = [], [], [], [], []
+    short: list[tuple[int, bytes]] = []
     for item_id, text in rows:
         b = text_batch(pa.array([text]), lower=True)
         body = _folded(b.data[:-_PAD])[0].tobytes().strip()
         if len(body) < LEAST_BYTES:
+            short += [(item_id, body)] * bool(body)
             continue
         g = _grams(np.frombuffer(body + bytes(_PAD), np.uint8))
         grams.append(g)
@@ -82,11 +90,39 @@ def _indexed(rows: list[tuple[int, str]]) -> Items:
     seen = np.zeros(1 << _TABLE_BITS, bool)
     seen[gram & np.uint64(len(seen) - 1)] = True
     return Items(
-        np.array(ids, np.int64), texts, gram, np.append(first, len(order)),
-        np.concatenate(item or none)[order], np.concatenate(place or none)[order], seen,
+        np.array([*ids, *(i for i, _ in short)], np.int64), texts, gram, np.append(first, len(order)),
+        np.concatenate(item or none)[order], np.concatenate(place or none)[order], seen, [body for _, body in short],
     )
 
 
+def _automaton(short: list[bytes]) -> ahocorasick.Automaton:
+    """Finds all short items in one pass. Bytes are read as Latin-1 characters, one for one."""
+    numbers: dict[str, list[int]] = {}
+    for k, body in enumerate(short):
+        numbers.setdefault(body.decode("latin-1"), []).append(k)
+    found = ahocorasick.Automaton()
+    for body, same in numbers.items():
+        found.add_word(body, (len(body), same))
+    found.make_automaton()
+    return found
+
+
+def _exact(body: np.ndarray, text_ends: np.ndarray, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, int, int, int]]:
+    """(text, short item, start, end) of each exact copy between word borders."""
+    letter = np.zeros(256, bool)
+    letter[48:58] = letter[97:123] = letter[128:] = True
+    # Where a word goes on: a letter or digit after another one, in the same text.
+    inside = np.zeros(len(body) + 1, bool)
+    inside[1:-1] = letter[body[1:]] & letter[body[:-1]]
+    inside[text_ends] = False
+    for last, (size, same) in automaton.iter(body.tobytes().decode("latin-1")):
+        start, end = last + 1 - size, last + 1
+        if not inside[start] and not inside[end]:
+            doc = int(np.searchsorted(text_ends, start, "right")) - 1
+            if end <= text_ends[doc + 1]:
+                yield from ((doc, k, start, end) for k in same)
+
+
 def aligned(item: bytes, region: bytes, budget: int) -> tuple[int, int, int] | None:
     """The stretch of ``region`` nearest to ``item`` as (edits, start, end), if within budget.
 
@@ -119,10 +155,18 @@ def aligned(item: bytes, region: bytes, budget: int) -> tuple[int, int, int] | N
     return int(cost[end]), int(origin[end]), end
 
 
-def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]]:
+def _matches(texts: pa.Array, items: Items, automaton: ahocorasick.Automaton | None) -> list[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of each occurrence, with byte positions in the text."""
     b = text_batch(texts, lower=True)
     body, origin = _folded(b.data[:-_PAD])
+    text_ends = np.searchsorted(origin, b.offsets)
+    out = set()
+    if automaton and len(body):
+        for doc, k, s, e in _exact(body, text_ends, automaton):
+            shift = int(b.offsets[doc])
+            out.add((doc, len(items.texts) + k, int(origin[s]) - shift, int(origin[e - 1]) + 1 - shift, 0))
+    if not items.texts:
+        return sorted(out)
     g = _grams(np.concatenate([body, np.zeros(_PAD, np.uint8)]))
     at = np.flatnonzero(items.seen[g & np.uint64(len(items.seen) - 1)])
     row = np.minimum(np.searchsorted(items.gram, g[at]), len(items.gram) - 1)
@@ -145,8 +189,6 @@ def _matches(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, in
     item, band = key // span, key % span
     least = np.maximum(sizes - Q + 1 - budget * Q, 1)
     keep = shared >= least[item]
-    out = set()
-    text_ends = np.searchsorted(origin, b.offsets)
     for i, k in zip(item[keep].tolist(), band[keep].tolist()):
         half = 2 * int(budget[i]) + 1
         low = (k // 2) * 2 * half - (half if k % 2 else 0) - int(sizes.max())
@@ -171,8 +213,8 @@ def find_leaks(
     ``end`` (bytes of the text) and ``edits``.
 
     Latin capitals are folded to small letters and white-space runs to one space. An item may differ by one byte in
-    ``EDITS_PER``. Items under ``LEAST_BYTES`` bytes say too little to convict a document and are
-    left out, as are null texts. Benchmarks of any size are searched in blocks of ``block_bytes``.
+    ``EDITS_PER``; one under ``LEAST_BYTES`` bytes must be there as it is, between word borders. Null
+    and blank texts are left out. Benchmarks of any size are searched in blocks of ``block_bytes``.
     """
     schema = T.StructType(
         [docs.schema[key]] + [T.StructField(c, T.LongType()) for c in ("item_id", "start", "end", "edits")]
@@ -183,9 +225,10 @@ def find_leaks(
             return docs.sparkSession.createDataFrame([], schema)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            automaton = _automaton(items.short) if items.short else None
             for batch in batches:
                 for part in slices(batch, text):
-                    found = _matches(part.column(text), items)
+                    found = _matches(part.column(text), items, automaton)
                     if found:
                         doc, item, start, end, edits = map(np.array, zip(*found))
                         yield pa.RecordBatch.from_arrays(
