@@ -21,7 +21,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_quality_ledger(spark):
     clean = " ".join(f"word{k}" for k in range(40))
     rows = [(1, clean), (2, "too short"), (3, None), (4, "a b c d e f g h " * 5), (5, clean + " you idiot!"), (6, clean.upper()), (7, "é\né\n" + clean.replace(" ", "\n", 5))]
-    measured = quality_rules.measure(spark.createDataFrame([(*r, 9) for r in rows], SCHEMA + ", n_words int"))
+    measured = quality_rules.measure(spark.createDataFrame([(*r, 9) for r in rows], SCHEMA + ", n_words int"), terms={"en": ("idiot",)})
     ledger = quality_rules.ledger(measured).withColumn("kept", quality_rules.passes(quality_rules.STANDARD)).cache()
     got = {r.doc_id: r for r in ledger.collect()}
     assert [k for k, r in got.items() if r.kept] == [1, 7]
@@ -45,8 +45,9 @@ def test_abusive_terms_follow_the_labels(spark):
     long_text = " ".join(f"word{k}" for k in range(300))
     rows += [(900, long_text + " stupid", "en"), (901, long_text + " grobian" * 5, "de"), (902, long_text + " grobian" * 5, "fr"), (903, long_text + " vilé" * 5, None)]
     docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
-    terms = quality_rules.abusive_terms(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
-    assert terms == quality_rules.INSULTS | {"de": ("grobi*",), "fr": ("vilé",)}
+    known = {"en": ("stupid",)}
+    terms = quality_rules.abusive_terms(docs, spark.createDataFrame(marks, "doc_id long, toxic int"), known)
+    assert terms == known | {"de": ("grobi*",), "fr": ("vilé",)}
     ledger = quality_rules.ledger(quality_rules.measure(docs, terms=terms))
     failed = {x.doc_id for x in ledger.where("failed_rules & 64 > 0").collect()}
     assert failed == {k for k, toxic in marks if toxic} | {901, 903}
@@ -87,6 +88,31 @@ def test_shards_have_equal_bytes_and_few_moves():
     assert moved < 0.08 * sum(sizes) and grown.version == first.version + 1
 
 
+def test_slot_map_is_stored_and_edited(spark, scratch):
+    r = random.Random(1)
+    rows = [(k, r.randint(1, 900), 5, "x") for k in range(6000)]
+    first_rows = spark.createDataFrame(rows[:5000] + rows[:3], "doc_id long, size long, in_slot int, shard string")
+    more_rows = spark.createDataFrame(rows, first_rows.schema)
+    folder, shard_of = f"{scratch}/map", []
+    for version, (df, shards) in enumerate(((first_rows, 8), (more_rows, 8), (more_rows, 9)), 1):
+        df = df.withColumn("virtual_slot", sharding.slot_of("doc_id"))
+        slot_map = sharding.next_map(df, folder, shards)
+        assert slot_map.version == version and slot_map == sharding.SlotMap.last(spark, folder)
+        placed = sharding.place(df, slot_map, ["doc_id"]).toPandas()
+        assert len(placed) == df.count()
+        for _, own in placed.groupby("shard"):
+            assert sorted(own["slot"]) == list(range(len(own)))
+        totals = placed.groupby("shard")["size"].sum()
+        assert len(totals) == shards and totals.max() - totals.min() < 0.02 * totals.mean()
+        shard_of.append(dict(zip(placed.doc_id, placed.shard)))
+    # A ninth of the bytes must move to the ninth shard.
+    for before, after, share in ((*shard_of[:2], 0.05), (*shard_of[1:], 0.14)):
+        moved = sum(rows[k][1] for k, s in before.items() if after[k] != s)
+        assert moved < share * sum(rows[k][1] for k in before)
+    none = more_rows.limit(0).withColumn("virtual_slot", sharding.slot_of("doc_id"))
+    assert sharding.place(none, sharding.next_map(none, f"{scratch}/none", 3), ["doc_id"]).count() == 0
+
+
 def test_packing_places_every_token_once(spark):
     texts = ["Don't stop 123, said É. Straße!", None, "", "word " * 5000, "é <|endoftext|> İ  x", "ΟΔΟΣ 'S it's"]
     texts += [" ".join(f"w{k * j}" for k in range(j * 7)) for j in range(60)]
@@ -135,6 +161,22 @@ def test_leaks_with_edits(spark):
         assert {x.doc_id for x in decontamination.without_leaks(docs, decontamination.find_leaks(docs, benchmark)).collect()} == {2, 4, 6}
 
 
+def test_short_benchmark_items_are_found_as_they_are(spark):
+    rows = [
+        (1, "He asked: WHAT  is\n2+2? Nobody knew."), (2, "what is 2+25"), (3, "somewhat is 2+2?"), (4, "what is"), (5, "2+2?"),
+        (6, None), (7, "é what is 2+2?what"), (8, "Où est-il"), (9, "où est-ilé"), (10, ""),
+    ]
+    items = [(1, "What is 2+2?"), (2, "où est-il"), (3, " "), (4, "what is 2+2?"), (5, "a longer item that no text holds, " * 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for kept in (items, items[:4]):
+        benchmark = spark.createDataFrame(kept, "item_id long, text string")
+        found = decontamination.find_leaks(docs.coalesce(1), benchmark).collect()
+        assert sorted((x.doc_id, x.item_id) for x in found) == [(1, 1), (1, 4), (7, 1), (7, 4), (8, 2)]
+        assert {rows[0][1].encode()[x.start : x.end] for x in found if x.doc_id == 1} == {b"WHAT  is\n2+2?"}
+        assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+    assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
 def test_language_model_base_and_gain(spark):
     r = random.Random(1)
     follow = {w: r.choice("abcdefgh") * 3 for w in (c * 3 for c in "abcdefgh")}

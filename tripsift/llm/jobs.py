@@ -26,6 +26,7 @@ from tripsift.llm import (
     toxicity,
 )
 from tripsift.llm import vector_codes as vector_codes_of
+from tripsift.session import new_work_dir
 from tripsift.tables import read_table
 
 SHARDS = 40
@@ -43,7 +44,11 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def virtual_slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shard of nearly equal bytes, and a position in it, for every document."""
+    """A shard of nearly equal bytes, and a position in it, for every document.
+
+    Each run stores a slot map of its own. To keep records where they are from one delivery to the
+    next, call ``sharding.next_map`` with a lasting folder.
+    """
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     docs = (
         read_table(spark, data_dir, "documents")
@@ -51,7 +56,7 @@ def virtual_slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("virtual_slot", sharding.slot_of("doc_id", "text_crc32"))
         .checkpoint()
     )
-    slot_map = sharding.rebalance(sharding.even_map(SHARDS), sharding.slot_bytes(docs), SHARDS)
+    slot_map = sharding.next_map(docs, new_work_dir(spark, "slot-map"), SHARDS)
     placed = sharding.place(docs, slot_map, ["doc_id", "text_crc32"])
     return placed.select(
         "doc_id",

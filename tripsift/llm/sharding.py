@@ -2,7 +2,7 @@
 
 A record's slot is a hash that never changes. Only the small, versioned map from slots to shards
 is edited when shards fill up or are added, so a rebalance moves whole slots and leaves every
-other record where it is.
+other record where it is. Every version of the map is stored; the next one starts from the last.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import heapq
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 SLOTS = 4096
@@ -23,9 +24,23 @@ class SlotMap:
     version: int
     shard_of: tuple[int, ...]
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        rows = [(self.version, slot, shard) for slot, shard in enumerate(self.shard_of)]
-        return spark.createDataFrame(rows, "version int, virtual_slot int, shard int")
+    def store(self, spark: SparkSession, folder: str) -> None:
+        """Write this version as one small file beside the earlier ones. Fails if it is there."""
+        rows = spark.createDataFrame(list(enumerate(self.shard_of)), "virtual_slot int, shard int")
+        rows.coalesce(1).write.parquet(f"{folder}/version={self.version}")
+
+    @classmethod
+    def last(cls, spark: SparkSession, folder: str) -> SlotMap | None:
+        """The newest version in ``folder``, or None if it holds none."""
+        try:
+            stored = spark.read.parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        version = stored.agg(F.max("version")).first()[0]
+        rows = stored.where(F.col("version") == version).orderBy("virtual_slot").collect()
+        return cls(version, tuple(r["shard"] for r in rows))
 
 
 def even_map(shards: int, slots: int = SLOTS) -> SlotMap:
@@ -92,11 +107,24 @@ def rebalance(current: SlotMap, sizes: list[int], shards: int) -> SlotMap:
     return SlotMap(current.version + 1, tuple(shard_of))
 
 
+def next_map(df: DataFrame, folder: str, shards: int) -> SlotMap:
+    """Edit the last map stored in ``folder`` for the records and shards of today, and store the
+    result as the next version. The first map deals the slots out evenly before that.
+
+    ``df`` has the columns ``virtual_slot`` and ``size``.
+    """
+    spark = df.sparkSession
+    current = SlotMap.last(spark, folder) or SlotMap(0, even_map(shards).shard_of)
+    rebalance(current, slot_bytes(df), shards).store(spark, folder)
+    return SlotMap.last(spark, folder)
+
+
 def place(df: DataFrame, slot_map: SlotMap, order: list[str]) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's gapless position in its shard.
 
     Positions are counted within a virtual slot and shifted by the records of the shard's earlier
-    slots, so no task handles a whole shard. Input columns with these names are replaced.
+    slots, so no task handles a whole shard. Input columns with these names are replaced, as are any
+    named ``in_slot`` or ``slots_before``.
     """
     spark = df.sparkSession
     counts = {r["virtual_slot"]: r["count"] for r in df.groupBy("virtual_slot").count().collect()}
@@ -108,7 +136,7 @@ def place(df: DataFrame, slot_map: SlotMap, order: list[str]) -> DataFrame:
     places = spark.createDataFrame(rows, "virtual_slot int, shard int, slots_before long")
     within = Window.partitionBy("virtual_slot").orderBy(*order)
     return (
-        df.drop("shard", "slot")
+        df.drop("shard", "slot", "in_slot", "slots_before")
         .withColumn("in_slot", F.row_number().over(within) - 1)
         .join(F.broadcast(places), "virtual_slot")
         .withColumn("slot", F.col("slots_before") + F.col("in_slot"))
