@@ -119,6 +119,26 @@ def test_lines_are_taken_out(spark):
     assert sorted(map(tuple, line_dedup.without_lines(docs, removed).collect())) == [(1, "a\nc", "x"), (3, None, "z")]
 
 
+def test_previous_factors():
+    r = random.Random(8)
+    for length, letters in ((20, "ab"), (40, "abcd"), (17, "a"), (12, "a\0")):
+        pieces = ["".join(r.choices(letters, k=r.randint(length, 3 * length))) for _ in range(8)]
+        pieces += [pieces[0], pieces[1][3:] + pieces[2]]
+        text = "".join(pieces).encode()
+        begins = np.cumsum([0, *map(len, pieces)])
+        starts = np.array([s for b, p in zip(begins, pieces) for s in range(b, b + len(p) - length + 1)])
+        factor, source = substrings.previous_factors(np.frombuffer(text + bytes(8), np.uint8), starts, length)
+
+        def shared(a, b):
+            return next((k for k in range(length) if text[a + k] != text[b + k]), length)
+
+        for k, s in enumerate(starts):
+            assert factor[k] == max((shared(s, e) for e in starts[:k]), default=0)
+            assert factor[k] == 0 or source[k] < k and shared(s, starts[source[k]]) == factor[k]
+        whole = substrings.previous_factors(np.frombuffer(text + bytes(8), np.uint8), starts, length, whole_only=True)[0]
+        assert (whole == np.where(factor == length, length, 0)).all()
+
+
 def _expected_spans(rows, length, keep_first):
     first, count = {}, collections.Counter()
     for doc, text in sorted(rows, key=lambda r: str(r[0])):
@@ -134,7 +154,8 @@ def _expected_spans(rows, length, keep_first):
             if count[s] > 1 and not (keep_first and first[s] == (doc, k)):
                 gone[k : k + length] = True
         kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-        yield doc, len(raw), int(gone.sum()), hashlib.sha256(kept).hexdigest()
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        yield doc, len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()
 
 
 def test_repeated_substrings(spark):
@@ -143,7 +164,7 @@ def test_repeated_substrings(spark):
     for keep_first in (False, True):
         spans = substrings.repeated_spans(docs, 200, keep_first)
         got = substrings.cut_spans(docs, spans).collect()
-        assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in got) == sorted(_expected_spans(rows, 200, keep_first))
+        assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == sorted(_expected_spans(rows, 200, keep_first))
         assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 

@@ -3,10 +3,10 @@
 Every string of ``length`` bytes is represented by the least hash among its short grams, so equal
 strings get equal representatives, wherever they stand. Neighbouring strings with one
 representative travel together as a piece. Pieces are dealt out by representative, and each task
-sorts the suffixes of its pieces. In suffix order, with equal strings in text order, the entries
-next to a string are its previous and next occurrence; the earlier one is the longest previous
-factor, cut off at ``length`` bytes. Representatives that occur once cannot repeat and are left
-out from the start.
+sorts the suffixes of its pieces. The previous and next smaller positions in suffix order give the
+longest earlier match of every string, up to ``length`` bytes. A string whose match has the full
+length is a later copy, and the place of the match shows the earlier one. Representatives that occur
+once cannot repeat and are left out from the start.
 """
 
 from __future__ import annotations
@@ -71,31 +71,69 @@ def _pieces(b: TextBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return doc, start, last - start + length, gram[least[start]]
 
 
-def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each start (ascending): is the string of ``length`` bytes there also at an earlier
-    start, and at a later one?
+def _last_smaller(x: np.ndarray) -> np.ndarray:
+    """For each entry, the nearest one before it with a smaller value, or -1.
 
-    Suffixes are ordered by prefix doubling, from ranks of eight bytes up to ``length`` bytes.
-    ``data`` ends in eight spare bytes.
+    Everything between an entry and the one it points to is larger, so an entry that finds a larger
+    one there goes on from where that one points.
+    """
+    at = np.arange(-1, len(x) - 1)
+    open_ = np.arange(1, len(x))
+    while len(open_ := open_[(at[open_] >= 0) & (x[at[open_]] > x[open_])]):
+        at[open_] = at[at[open_]]
+    return at
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, length: int, whole_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """For each start (ascending): how many bytes there, up to ``length``, also stand at an earlier
+    start, and the number of that start (-1 if there is none).
+
+    Suffixes are ordered by prefix doubling, from ranks of eight bytes up to ``length`` bytes; equal
+    ones stay in text order. The longest match before a start is then with the nearest suffix, on
+    either side of its own in that order, that begins earlier. Every start has ``length`` bytes, and
+    ``data`` ends in eight spare bytes. With ``whole_only`` shorter matches count as none, which saves
+    measuring them.
     """
     n = len(data) - _PAD
-    rank = np.ndarray((n,), dtype=">u8", buffer=data, strides=(1,)).astype(np.uint64)
-    _, rank = np.unique(rank, return_inverse=True)
+    eight = np.ndarray((n,), dtype=">u8", buffer=data, strides=(1,)).astype(np.uint64)
+    rank = np.unique(eight, return_inverse=True)[1]
+    levels = []
     depth = 8
     while depth < length:
+        if not whole_only:
+            levels.append((depth, rank.astype(np.int32)))
         step = min(depth, length - depth)
         following = np.zeros(n, np.int64)
         following[: n - step] = rank[step:]
         pair = rank.astype(np.int64) << 32 | following
         depth += step
         if depth < length:
-            _, rank = np.unique(pair, return_inverse=True)
-    order = np.argsort(pair[starts], kind="stable")
-    same = np.diff(pair[starts][order]) == 0
-    earlier, later = np.zeros(len(starts), bool), np.zeros(len(starts), bool)
-    earlier[order[1:][same]] = True
-    later[order[:-1][same]] = True
-    return earlier, later
+            rank = np.unique(pair, return_inverse=True)[1]
+    whole = pair[starts]
+    order = np.argsort(whole, kind="stable")
+    before = _last_smaller(order)
+    after = len(order) - 1 - _last_smaller(order[::-1])[::-1]
+    factor, source = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    for near in (before, after):
+        real = np.flatnonzero((near >= 0) & (near < len(order)))
+        own, other = order[real], order[near[real]]
+        # What has its full length already can't get longer.
+        open_ = factor[own] < length
+        own, other = own[open_], other[open_]
+        shared = np.where(whole[own] == whole[other], length, 0)
+        if not whole_only:
+            part = np.flatnonzero(shared == 0)
+            a, z = starts[own[part]], starts[other[part]]
+            for size, ranks in reversed(levels):
+                more = np.where(ranks[a] == ranks[z], size, 0)
+                shared[part] += more
+                a, z = a + more, z + more
+            differ = eight[a] ^ eight[z]
+            for k in range(1, 8):
+                shared[part] += differ >> np.uint64(64 - 8 * k) == 0
+        longer = shared > factor[own]
+        factor[own[longer]], source[own[longer]] = shared[longer], other[longer]
+    return factor, source
 
 
 def _stretches(piece: np.ndarray, at: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,7 +160,9 @@ def _sort_group(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     begins = np.cumsum(sizes) - sizes
     piece = np.repeat(np.arange(len(rows)), windows)
     starts = runs(begins, windows)
-    earlier, later = repeated_windows(data, starts, length)
+    factor, source = previous_factors(data, starts, length, whole_only=True)
+    earlier, later = factor == length, np.zeros(len(starts), bool)
+    later[source[earlier]] = True
     found = []
     for flags, name in ((earlier, True), (later & ~earlier, False)):
         p, first, last = _stretches(piece, starts - begins[piece], flags)
