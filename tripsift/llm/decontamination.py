@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripsift.llm.text import _PAD, mixed, runs, slices, text_batch
+from tripsift.llm.text import _PAD, runs, slices, text_batch
 
 Q = 12
 EDITS_PER = 16
