@@ -31,6 +31,7 @@ from tripsift.plans import movements as _movements
 from tripsift.plans import release as _release
 from tripsift.plans import reports as _reports
 from tripsift.plans import resources as _resources
+from tripsift.plans import routes as _routes
 from tripsift.plans import runs as _runs
 from tripsift.plans import stages as _stages
 from tripsift.plans import udf_speed as _udf_speed
@@ -366,6 +367,13 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports.approx_distinct_routes(_trips(spark, data_dir))
 
 
+def trailing_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone pairs served in the last 7 and 28 days, for each date with trips."""
+    sketches = _routes.RouteSketches(spark, f"{new_work_dir(spark, 'routes')}/sketches")
+    sketches.add(_trips(spark, data_dir))
+    return sketches.trailing((7, 28))
+
+
 def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones holding at least one percent of all trips."""
     return _reports.approx_heavy_pickup_zones(_trips(spark, data_dir))
