@@ -22,3 +22,7 @@ def folders(spark, scratch) -> str:
 def test_trips_of_every_file_are_cleaned(spark, folders):
     got = jobs.clean_trips_stream(spark, folders).collect()
     assert sorted((r.pickup_hour, r.trip_distance) for r in got) == [(8, 2.5), (8, 3.0), (13, 2.5)]
+
+
+def test_the_hourly_table_counts_trips_of_every_file(spark, folders):
+    assert [(r.pickup_hour, r.trip_count, r.avg_speed_mph) for r in jobs.hourly_speed_stream(spark, folders).collect()] == [(8, 2, 16.5), (13, 1, 15.0)]
