@@ -26,3 +26,8 @@ def test_trips_of_every_file_are_cleaned(spark, folders):
 
 def test_the_hourly_table_counts_trips_of_every_file(spark, folders):
     assert [(r.pickup_hour, r.trip_count, r.avg_speed_mph) for r in jobs.hourly_speed_stream(spark, folders).collect()] == [(8, 2, 16.5), (13, 1, 15.0)]
+
+
+def test_hours_close_over_trips_of_every_file(spark, folders):
+    got = jobs.late_row_drop_stream(spark, folders).collect()
+    assert [(r.PULocationID, r.pickup_date, r.pickup_hour, r.trip_count) for r in got] == [(1, "2024-01-07", 8, 2)]
