@@ -31,3 +31,8 @@ def test_the_hourly_table_counts_trips_of_every_file(spark, folders):
 def test_hours_close_over_trips_of_every_file(spark, folders):
     got = jobs.late_row_drop_stream(spark, folders).collect()
     assert [(r.PULocationID, r.pickup_date, r.pickup_hour, r.trip_count) for r in got] == [(1, "2024-01-07", 8, 2)]
+
+
+def test_zone_hours_count_trips_of_every_file(spark, folders):
+    got = jobs.stream_zone_hourly_counts(spark, folders).collect()
+    assert sorted((r.PULocationID, r.pickup_date, r.pickup_hour, r.trip_count) for r in got) == [(1, "2024-01-07", 8, 2), (1, "2024-01-07", 13, 1)]
