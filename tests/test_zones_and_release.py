@@ -3,8 +3,12 @@
 import heapq
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from tests.builders import BASE_PICKUP, TRIP_DDL, trip
 from tripsift.plans import release, zone_demand
 
 
@@ -78,6 +82,31 @@ def test_minimal_keys(spark):
         assert set(release.minimal_keys(spark.createDataFrame(rows, "a int, b int, c int, d int"))) == expected
 
 
+def test_minimal_keys_with_spread_columns(spark, monkeypatch):
+    """Found in groups of few rows, with both zeros alike; the spread columns may or may not be needed."""
+    monkeypatch.setattr(release, "GROUP_ROWS", 20)
+    r = random.Random(5)
+    for sizes in ((30, 30, 3, 3), (9, 9, 4, 4), (40, 8, 60, 60), (300, 300, 2, 2)):
+        rows = list({tuple(r.randrange(n) for n in sizes) for _ in range(90)})
+        unique = [set(c) for k in range(1, 5) for c in combinations(range(4), k) if len({tuple(x[i] for i in c) for x in rows}) == len(rows)]
+        expected = {frozenset("abcd"[i] for i in u) for u in unique if not any(v < u for v in unique)}
+        df = spark.createDataFrame([(a, b, c, -0.0 if d == 0 and a % 2 else float(d)) for a, b, c, d in rows], "a long, b long, c int, d double")
+        df = df.withColumn("a", F.timestamp_seconds("a"))
+        monkeypatch.setattr(release, "DOUBLE_COLUMNS", ["d"])
+        assert set(release.minimal_keys(df, ["a", "b"])) == expected
+
+
+def test_keys_of_trips_take_one_shuffle_for_all_sets(spark, scratch, monkeypatch):
+    """Two trips at one time, and the same trip at two times: sets without a time are ruled out at once."""
+    tried = []
+    monkeypatch.setattr(release, "_differences", lambda rows, sets, *share, real=release._differences: tried.append(len(sets)) or real(rows, sets, *share))
+    later = trip(tpep_pickup_datetime=BASE_PICKUP + timedelta(hours=5))
+    trips = spark.createDataFrame([trip(), trip(trip_distance=3.0), later], TRIP_DDL)
+    got = release.trip_key_columns(trips, f"{scratch}/trips").collect()
+    assert sorted(map(tuple, got)) == [("tpep_dropoff_datetime,trip_distance", 2), ("tpep_pickup_datetime,trip_distance", 2)]
+    assert set(tried) == {1}
+
+
 def test_public_groups(spark):
     r = random.Random(4)
     schema = "PULocationID bigint, DOLocationID bigint, pickup_date string, pickup_hour bigint, trip_distance double, duration_sec bigint"
