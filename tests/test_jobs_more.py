@@ -11,7 +11,7 @@ from tripsift import jobs
 from tripsift.plans import cleaning_sql
 from tripsift.plans.clean import clean_trips_from_folder
 from tripsift.plans.incremental import IncrementalCleaner
-from tripsift.plans.models import trip_duration_model
+from tripsift.plans.models import fit_duration_model, trip_duration_model
 from tripsift.plans.reports import approx_distinct_routes, approx_heavy_pickup_zones, approx_speed_quantiles
 from tripsift.sources.logs import read_resource_log_files
 from tripsift.tables import table_path
@@ -75,6 +75,13 @@ def test_duration_model_beats_pair_median(spark, sf01, scratch):
     assert os.path.isdir(f"{scratch}/model/paces")
 
 
+def test_predicting_durations_does_not_shuffle_the_trips(spark):
+    trips = spark.createDataFrame([(1, 2, 8, 1, 2.5, 600), (2, 1, 9, 1, 5.0, 900)], "PULocationID bigint, DOLocationID bigint, pickup_hour bigint, pickup_dow bigint, trip_distance double, duration_sec bigint")
+    scored = fit_duration_model(trips).predict(trips)
+    assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.where("predicted_sec > 0").count() == 2
+
+
 def test_resource_log_files_get_line_numbers(spark, scratch):
     folder = f"{scratch}/logs"
     os.makedirs(folder)
